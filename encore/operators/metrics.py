@@ -115,3 +115,11 @@ def pick_best(results: DataFrame, metric: str = "map", position: str = "grid_pos
     """
     w = Window.orderBy(F.round(F.col(metric), 12).desc_nulls_last(), F.col(position).asc())
     return results.withColumn(flag, F.row_number().over(w) == 1)
+
+
+def merge_one_row(*frames: DataFrame) -> DataFrame:
+    """Put several one-row results with distinct columns side by side, without a join."""
+    from functools import reduce
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    columns = [c for f in frames for c in f.columns]
+    return stacked.agg(*[F.max(c).alias(c) for c in columns])
