@@ -289,6 +289,32 @@ def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
         "precision_at_k", F.lit(100).alias("k"), "n_users")
 
 
+def tune_then_test_popularity(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Pick beta on a per-user validation split of the training listens, then test it.
+
+    val_map comes from ratings of the split's training side scored on its validation
+    side; test_map is the full train-to-test MAP, kept only on the chosen beta's row. Both
+    sweeps run over the whole grid in one plan.
+    """
+    from encore.operators.splits import split_per_user
+    index = inputs.training_index(spark, data_dir)
+    train_log = inputs.listens(spark, data_dir)
+    split = split_per_user(train_log, 0.8, seed).checkpoint(eager=True)
+    fit_side = split.where(F.col("is_train")).drop("is_train")
+    val_side = split.where(~F.col("is_train")).drop("is_train")
+    val = popularity_grid_metrics(build_ratings(fit_side, index),
+                                  heldout_label_pairs(val_side, index), POPULARITY_GRID)
+    test = popularity_grid_metrics(build_ratings(train_log, index),
+                                   heldout_label_pairs(inputs.listens_test(spark, data_dir), index),
+                                   POPULARITY_GRID)
+    chosen = met.pick_best(val.select("beta", "grid_position", F.col("map").alias("val_map")),
+                           "val_map")
+    return (chosen.join(test.select("grid_position", F.col("map").alias("_test_map")),
+                        "grid_position", "inner")
+            .select("beta", "val_map", "is_best",
+                    F.when(F.col("is_best"), F.col("_test_map")).alias("test_map")))
+
+
 def run_popularity_pipeline(spark: SparkSession, listens_path: str, heldout_path: str,
                             tracks_path: str, out_root: str, beta: float = 60000.0,
                             k: int = 100) -> DataFrame:
