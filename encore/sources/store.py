@@ -65,3 +65,19 @@ class StageStore:
             done = f"{self.root}/{stage}/attempt-{number}"
             build().write.mode("errorifexists").parquet(done)
         return self.spark.read.parquet(done)
+
+    def committed_stages(self, prefix: str) -> list[tuple[str, str]]:
+        """(stage name, committed path) of every finished stage whose name starts with
+        ``prefix``, in name order."""
+        found = []
+        for name in _child_names(self.spark, self.root):
+            if name.startswith(prefix):
+                path = self.committed_path(name)
+                if path is not None:
+                    found.append((name, path))
+        return found
+
+    def latest(self, prefix: str) -> str | None:
+        """Committed path of the last (by name) finished stage starting with ``prefix``."""
+        stages = self.committed_stages(prefix)
+        return stages[-1][1] if stages else None
