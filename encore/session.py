@@ -21,7 +21,7 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None, app_name: str = "encore",
-                  extra_conf: dict | None = None) -> SparkSession:
+                  extra_conf: dict | None = None, driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
     On a cluster the session usually exists already; this builder is for local runs
@@ -31,6 +31,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     if checkpoint_dir:
         conf["spark.checkpoint.dir"] = checkpoint_dir
     conf.update(extra_conf or {})

@@ -81,3 +81,14 @@ class StageStore:
         """Committed path of the last (by name) finished stage starting with ``prefix``."""
         stages = self.committed_stages(prefix)
         return stages[-1][1] if stages else None
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` (a new folder) and read it back.
+
+    Used inside iterative jobs: besides cutting the lineage like ``checkpoint()``, the
+    re-read table carries statistics from its files, whereas a checkpointed plan keeps the
+    size estimate of the plan it came from, and join estimates compound across rounds.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
