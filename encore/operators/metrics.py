@@ -7,11 +7,11 @@ unique items:
   The divisor is |T| even when |T| exceeds k, and a user with no hit scores 0.
 * precision at k = hits in P[1..k] / k, even when P is shorter than k.
 
-Lists are rows (user, item, rank). Hits come from joining list rows to distinct label
-pairs, the running hit count is a ``row_number`` over at most k hits per user, and the
-mean is an aggregate over the user population. A shared list (one list for every user)
-is never expanded per user: label pairs are joined to the broadcast list, which holds at
-most k rows per grid value.
+Lists are rows (user, item, rank). Label pairs are left-joined to the list rows, each
+user's hit ranks (at most k) are collected and folded into the precision sum, and the mean
+is an aggregate over users. A shared list (one list for every user) is never expanded per
+user: label pairs are joined to the broadcast list, which holds at most k rows per grid
+value.
 """
 
 from __future__ import annotations
@@ -50,38 +50,47 @@ def _group_literal(group_cols, groups):
     return F.explode(F.array(*structs)).alias("_grp")
 
 
-def per_user_metrics(recs: DataFrame, pairs: DataFrame, population: DataFrame, k: int,
+def per_user_metrics(recs: DataFrame, pairs: DataFrame, population: DataFrame | None, k: int,
                      item: str, user: str = USER, group_cols: tuple = (),
                      groups: list | None = None, shared_list: bool = False) -> DataFrame:
-    """Per (group, user) of the population: n_labels, n_hits, average_precision, precision.
+    """Per (group, user): n_labels, n_hits, average_precision, precision.
 
-    ``recs`` has (group_cols..., [user,] item, rank); with ``shared_list`` it has no user
-    column and every user gets the same list per group. ``groups`` lists the group values
-    so that a group with no hit at all still reports zeros.
+    ``pairs`` are distinct (user, item) labels. ``recs`` has (group_cols..., [user,] item,
+    rank); with ``shared_list`` it has no user column and every user gets the same list
+    per group (joined as a broadcast: it holds at most k rows per group). ``groups`` lists
+    the group values, so a group with no hit at all still scores every user.
+    ``population``, when given, restricts the users (a semi join on the user column).
+
+    One pass: label pairs are left-joined to the lists, and per user the ranks of the hits
+    (at most k of them) are collected, sorted and folded into the precision sum.
     """
     group_cols = list(group_cols)
+    base = pairs.select(user, item)
+    if population is not None:
+        base = base.join(population.select(user), user, "left_semi")
+    if group_cols:
+        base = base.select("*", _group_literal(group_cols, groups)).select(
+            user, item, *[F.col(f"_grp.{c}").alias(c) for c in group_cols])
     lists = recs.where(F.col("rank") <= k)
     if shared_list:
-        hits = pairs.join(F.broadcast(lists.select(*group_cols, item, "rank")), item, "inner")
+        joined = base.join(F.broadcast(lists.select(*group_cols, item, "rank")),
+                           [*group_cols, item], "left")
     else:
-        hits = lists.select(*group_cols, user, item, "rank").join(pairs, [user, item], "inner")
-    w = Window.partitionBy(*group_cols, user).orderBy("rank")
-    hit_stats = (hits.withColumn("_hit_no", F.row_number().over(w))
-                 .groupBy(*group_cols, user)
-                 .agg(F.sum(F.col("_hit_no") / F.col("rank")).alias("_precision_sum"),
-                      F.count(F.lit(1)).alias("n_hits")))
-    base = population
-    if group_cols:
-        base = population.select("*", _group_literal(group_cols, groups)).select(
-            *population.columns, *[F.col(f"_grp.{c}").alias(c) for c in group_cols])
-    joined = base.join(hit_stats, [*group_cols, user], "left")
-    return joined.select(
+        joined = base.join(lists.select(*group_cols, user, item, "rank"),
+                           [*group_cols, user, item], "left")
+    per_user = joined.groupBy(*group_cols, user).agg(
+        F.count(F.lit(1)).alias("n_labels"),
+        F.array_sort(F.collect_list("rank")).alias("_hit_ranks"))
+    hit_ranks = F.col("_hit_ranks")
+    precision_sum = F.aggregate(
+        F.zip_with(hit_ranks, F.sequence(F.lit(1), F.greatest(F.size(hit_ranks), F.lit(1))),
+                   lambda r, i: i.cast("double") / r.cast("double")),
+        F.lit(0.0).cast("double"), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
+    return per_user.select(
         *group_cols, user, "n_labels",
-        F.coalesce(F.col("n_hits"), F.lit(0)).cast("long").alias("n_hits"),
-        (F.coalesce(F.col("_precision_sum"), F.lit(0.0)) / F.col("n_labels"))
-        .alias("average_precision"),
-        (F.coalesce(F.col("n_hits"), F.lit(0)).cast("double") / F.lit(float(k)))
-        .alias("precision"))
+        F.size(hit_ranks).cast("long").alias("n_hits"),
+        (precision_sum / F.col("n_labels")).alias("average_precision"),
+        (F.size(hit_ranks).cast("double") / F.lit(float(k))).alias("precision"))
 
 
 def summarize_metrics(per_user: DataFrame, group_cols: tuple = ()) -> DataFrame:
@@ -98,9 +107,11 @@ def ranking_metrics(recs: DataFrame, labels: DataFrame, k: int, item: str,
                     shared_list: bool = False) -> DataFrame:
     """One row: map, precision_at_k, n_users for personal or shared lists."""
     pairs = label_pairs(labels, item, user)
-    population = label_population(pairs, user)
-    if not shared_list:
-        population = restrict_population(population, recs, cold_users, user)
+    population = None
+    if not shared_list and cold_users == "drop":
+        population = recs.select(user).distinct()
+    elif cold_users not in ("zero", "drop"):
+        raise ValueError("cold_users must be 'zero' or 'drop'")
     per_user = per_user_metrics(recs, pairs, population, k, item, user, shared_list=shared_list)
     return summarize_metrics(per_user)
 

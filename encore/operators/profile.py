@@ -152,26 +152,25 @@ def clean_listens(listens: DataFrame) -> DataFrame:
     Rather than a window over each group of identical rows (one task would hold a listen
     resubmitted a billion times), each row gets a unique id at the scan, the smallest id
     per group is found by a partially-combined aggregate, and only repeated groups are
-    joined back.
+    joined back; adaptive execution splits a skewed join partition.
     """
     tagged = (listens.select(*LISTEN_COLUMNS)
               .withColumn("reason", rejection_reason())
               .withColumn("_row", F.monotonically_increasing_id()))
-    accepted = tagged.where(F.col("reason").isNull())
-    repeated = (accepted.groupBy(*LISTEN_COLUMNS)
+    repeated = (tagged.where(F.col("reason").isNull()).groupBy(*LISTEN_COLUMNS)
                 .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_copies"))
                 .where(F.col("_copies") > 1).drop("_copies"))
-    a, r = accepted.alias("a"), repeated.alias("r")
+    # The reason depends only on the four columns, so a rejected row never matches a group
+    # of accepted rows; one left join marks every row.
+    a, r = tagged.alias("a"), repeated.alias("r")
     same_row = reduce(lambda x, y: x & y,
                       [F.col(f"a.{c}").eqNullSafe(F.col(f"r.{c}")) for c in LISTEN_COLUMNS])
-    marked = (a.join(r, same_row, "left")
-              .select(*[F.col(f"a.{c}") for c in LISTEN_COLUMNS], "a.reason", "a._row", "r._first")
-              .withColumn("is_repeat",
-                          F.col("_first").isNotNull() & (F.col("_row") != F.col("_first"))))
-    rejected = tagged.where(F.col("reason").isNotNull()).withColumn(
-        "is_repeat", F.lit(None).cast("boolean"))
-    return (marked.select(*LISTEN_COLUMNS, "reason", "is_repeat")
-            .unionByName(rejected.select(*LISTEN_COLUMNS, "reason", "is_repeat")))
+    marked = a.join(r, same_row, "left").select(
+        *[F.col(f"a.{c}") for c in LISTEN_COLUMNS], F.col("a.reason"),
+        F.when(F.col("a.reason").isNull(),
+               F.col("r._first").isNotNull() & (F.col("a._row") != F.col("r._first")))
+        .alias("is_repeat"))
+    return marked
 
 
 def reason_counts(cleaned: DataFrame) -> DataFrame:

@@ -3,14 +3,14 @@
 A user's listens of one track are counted, divided by the user's number of distinct
 tracks, and min-max scaled within the user. Listens are aggregated to (user, msid) counts
 before the catalogue join, so replays of favourite tracks collapse on the map side and
-the join moves counts instead of raw listens. Per-user statistics are a partially
-combined aggregate joined back on the user, never a window that would hold a heavy
-listener's rows in one task.
+the join moves counts instead of raw listens. Per-user statistics are computed over
+(user, track) pairs, never over raw listens, so a heavy listener's group holds one row per
+distinct track rather than one per listen.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import raw_rating
@@ -32,30 +32,62 @@ def resolved_pair_counts(listens: DataFrame, index: DataFrame, item: str = ITEM)
     return resolved.groupBy(USER, item).agg(F.sum("_n").cast("long").alias("num_listens"))
 
 
+def _with_user_stats(pairs: DataFrame) -> DataFrame:
+    """Add each user's distinct-track count and min / max listen counts to every pair.
+
+    One window over the user's pairs (all three functions share it), so the pair table is
+    computed and shuffled once; a self-join would make Spark compute the pairs, and scan
+    the log, a second time. A user's window holds one row per distinct track the user
+    played, which the catalogue bounds however many times the user played them.
+    """
+    w = Window.partitionBy(USER)
+    return (pairs.withColumn("total_listens", F.count(F.lit(1)).over(w))
+            .withColumn("_lo_n", F.min("num_listens").over(w))
+            .withColumn("_hi_n", F.max("num_listens").over(w)))
+
+
 def user_item_counts(pairs: DataFrame, item: str = ITEM) -> DataFrame:
     """Pair counts plus the user's distinct-track total and the raw ratio (kept unfiltered)."""
-    totals = pairs.groupBy(USER).agg(F.count(F.lit(1)).alias("total_listens"))
-    return (pairs.join(totals, USER, "inner")
+    return (_with_user_stats(pairs)
             .select(USER, item, "num_listens", "total_listens",
                     raw_rating("num_listens", "total_listens").alias("rating")))
 
 
-def scale_per_user(counts: DataFrame, item: str = ITEM) -> DataFrame:
-    """Min-max scale each user's ratings and drop rows that scale to NULL or 0.
+def _scaled(counts: DataFrame, item: str) -> DataFrame:
+    """Min-max scale ratings given per-user ``_lo_n`` / ``_hi_n`` counts.
 
-    A user whose counts are all equal divides 0 by 0 and vanishes; everyone else loses
-    their least-played tracks. Every kept user keeps exactly one row at 1.0.
+    min(rating) = min(num_listens) / total_listens exactly, because division by the same
+    positive total preserves order and rounds correctly.
     """
-    bounds = counts.groupBy(USER).agg(F.min("rating").alias("_lo"), F.max("rating").alias("_hi"))
-    scaled = counts.join(bounds, USER, "inner").withColumn(
-        "scaled_rating", F.try_divide(F.col("rating") - F.col("_lo"), F.col("_hi") - F.col("_lo")))
+    lo = raw_rating("_lo_n", "total_listens")
+    hi = raw_rating("_hi_n", "total_listens")
+    scaled = counts.withColumn("scaled_rating", F.try_divide(F.col("rating") - lo, hi - lo))
     return (scaled.where(F.col("scaled_rating").isNotNull() & (F.col("scaled_rating") != 0))
             .select(USER, item, "num_listens", "total_listens", "rating", "scaled_rating"))
 
 
+def scale_per_user(counts: DataFrame, item: str = ITEM) -> DataFrame:
+    """Min-max scale each user's ratings and drop rows that scale to NULL or 0.
+
+    ``counts`` has (user, item, num_listens, total_listens, rating). A user whose counts
+    are all equal divides 0 by 0 and vanishes; everyone else loses their least-played
+    tracks, and every kept user keeps a row at 1.0.
+    """
+    bounds = counts.groupBy(USER).agg(F.min("num_listens").alias("_lo_n"),
+                                      F.max("num_listens").alias("_hi_n"))
+    return _scaled(counts.join(bounds, USER, "inner"), item)
+
+
+def ratings_from_pairs(pairs: DataFrame, item: str = ITEM) -> DataFrame:
+    """Scaled ratings from (user, item, num_listens) with a single per-user aggregate."""
+    counts = _with_user_stats(pairs).withColumn(
+        "rating", raw_rating("num_listens", "total_listens"))
+    return _scaled(counts, item)
+
+
 def build_ratings(listens: DataFrame, index: DataFrame) -> DataFrame:
     """Per-user scaled ratings of indexed tracks, in (0, 1]."""
-    return scale_per_user(user_item_counts(resolved_pair_counts(listens, index)))
+    return ratings_from_pairs(resolved_pair_counts(listens, index))
 
 
 def drop_zero_ratings(ratings: DataFrame, col: str = "scaled_rating") -> DataFrame:

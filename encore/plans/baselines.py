@@ -170,9 +170,8 @@ def popularity_grid_metrics(ratings: DataFrame, pairs: DataFrame, grid, k: int =
                             per_user: bool = False) -> DataFrame:
     """MAP and precision at k of the damped-popularity list for every beta of ``grid``."""
     lists = pop.popularity_top_k_grid(ratings, grid, k)
-    population = met.label_population(pairs)
     groups = [(float(b), i) for i, b in enumerate(grid)]
-    rows = met.per_user_metrics(lists, pairs, population, k, ITEM,
+    rows = met.per_user_metrics(lists, pairs, None, k, ITEM,
                                 group_cols=("beta", "grid_position"), groups=groups,
                                 shared_list=True)
     if per_user:
@@ -184,9 +183,8 @@ def listen_ratio_grid_metrics(train: DataFrame, heldout: DataFrame, grid, k: int
     """MAP of the listen-ratio list for every beta of ``grid``, keyed by msid."""
     lists = pop.listen_ratio_top_k_grid(train, grid, k)
     pairs = met.label_pairs(heldout, MSID)
-    population = met.label_population(pairs)
     groups = [(float(b), i) for i, b in enumerate(grid)]
-    rows = met.per_user_metrics(lists, pairs, population, k, MSID,
+    rows = met.per_user_metrics(lists, pairs, None, k, MSID,
                                 group_cols=("beta", "grid_position"), groups=groups,
                                 shared_list=True)
     return met.summarize_metrics(rows, ("beta", "grid_position"))
@@ -274,8 +272,7 @@ def _standin_per_user(spark: SparkSession, data_dir: str, k: int = 100) -> DataF
     counts = resolved_pair_counts(inputs.listens(spark, data_dir), index)
     lists = _standin_lists(counts, k)
     pairs = heldout_label_pairs(inputs.listens_test(spark, data_dir), index)
-    population = met.label_population(pairs)
-    return met.per_user_metrics(lists, pairs, population, k, ITEM)
+    return met.per_user_metrics(lists, pairs, None, k, ITEM)
 
 
 def mean_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,7 +332,7 @@ def run_popularity_pipeline(spark: SparkSession, listens_path: str, heldout_path
         pairs = heldout_label_pairs(read_listens(spark, heldout_path), index)
         lists = top.select(F.lit(float(beta)).alias("beta"), F.lit(0).alias("grid_position"),
                            "rank", ITEM)
-        rows = met.per_user_metrics(lists, pairs, met.label_population(pairs), k, ITEM,
+        rows = met.per_user_metrics(lists, pairs, None, k, ITEM,
                                     group_cols=("beta", "grid_position"),
                                     groups=[(float(beta), 0)], shared_list=True)
         return (met.summarize_metrics(rows, ("beta", "grid_position"))

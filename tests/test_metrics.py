@@ -77,7 +77,7 @@ def test_popularity_golden(spark, beta, order, map_value, p3):
                                    "user_id long, reindex_int int")
     lists = pop.popularity_top_k_grid(ratings, [beta], 3)
     pairs = met.label_pairs(labels, "reindex_int")
-    rows = met.per_user_metrics(lists, pairs, met.label_population(pairs), 3, "reindex_int",
+    rows = met.per_user_metrics(lists, pairs, None, 3, "reindex_int",
                                 group_cols=("beta", "grid_position"),
                                 groups=[(float(beta), 0)], shared_list=True)
     m = met.summarize_metrics(rows).first()
