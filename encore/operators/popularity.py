@@ -99,13 +99,20 @@ def listen_ratio_top_k_grid(listens: DataFrame, grid, k: int = 100) -> DataFrame
     ).select("beta", "grid_position", "rank", MSID, "score")
 
 
-def recommend_to_users(users: DataFrame, top: DataFrame, columns: list) -> DataFrame:
+def recommend_to_users(users: DataFrame, top: DataFrame, columns: list, k: int = 100) -> DataFrame:
     """Give every user the same ranked list, as one row per (user, list entry).
 
-    The list is first folded into a single array row (it holds at most k entries), which
-    is broadcast and unfolded next to each user; the output is users times k rows by
-    definition.
+    ``top`` holds at most ``k`` rows (a top-k list), so it is read once on the driver and
+    attached to every user as a literal array, which ships with the tasks like any other
+    broadcast value; the output is users times k rows by definition.
     """
-    folded = top.agg(F.collect_list(F.struct(*columns)).alias("_list"))
-    return (users.join(F.broadcast(folded), how="cross")
-            .select(*users.columns, F.inline("_list")))
+    entries = top.select(*columns).limit(k + 1).collect()
+    if len(entries) > k:
+        raise ValueError(f"a shared list must hold at most {k} rows")
+    fields = top.select(*columns).schema.fields
+    literal = F.array(*[F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name)
+                                   for f in fields]) for row in entries])
+    if not entries:
+        return users.select(*users.columns, *[F.lit(None).cast(f.dataType).alias(f.name)
+                                              for f in fields]).where(F.lit(False))
+    return users.select(*users.columns, F.inline(literal))

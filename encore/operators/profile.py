@@ -178,3 +178,47 @@ def reason_counts(cleaned: DataFrame) -> DataFrame:
     outcome = (F.when(F.col("reason").isNotNull(), F.col("reason"))
                .when(F.col("is_repeat"), F.lit("repeat")).otherwise(F.lit("clean")))
     return cleaned.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def arrival_delay_class(listened="listened_at", submitted="submitted_at", late_after_days: int = 1,
+                        reset_before: str = "2000-01-01"):
+    """'clock_reset' when the client clock reported a time before ``reset_before``,
+    'late' when the listen reached the service ``late_after_days`` or more after it was
+    played, 'early' when it claims to be played after submission, else 'on_time'."""
+    delay = F.unix_micros(F.col(submitted)) - F.unix_micros(F.col(listened))
+    return (F.when(F.col(listened) < F.lit(reset_before).cast("timestamp"), F.lit("clock_reset"))
+            .when(delay >= late_after_days * 86_400_000_000, F.lit("late"))
+            .when(delay < 0, F.lit("early"))
+            .otherwise(F.lit("on_time")))
+
+
+def late_listen_profile(listens: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """Rows, users and delay range per arrival class (see ``arrival_delay_class``).
+
+    Late rows change which period a listen counts in when logs are cut by submission
+    time, and reset clocks poison any listened_at ordering; both are worth watching.
+    """
+    delay_days = ((F.unix_micros("submitted_at") - F.unix_micros("listened_at"))
+                  / F.lit(86_400_000_000.0))
+    return (listens.withColumn("arrival", arrival_delay_class(late_after_days=late_after_days))
+            .groupBy("arrival")
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.count_distinct(USER).alias("n_users"),
+                 F.min(delay_days).alias("min_delay_days"),
+                 F.max(delay_days).alias("max_delay_days")))
+
+
+def resubmitted_listens(listens: DataFrame) -> DataFrame:
+    """Listens (user, msid, listened_at) that reached the service more than once with
+    different submission times: the copies a client re-sent later.
+
+    Exact repeats (same submitted_at) are counted in ``n_rows`` but are not separate
+    submissions. Rows with a NULL user or msid are ignored.
+    """
+    keyed = listens.where(F.col(USER).isNotNull() & F.col(MSID).isNotNull())
+    return (keyed.groupBy(USER, MSID, "listened_at")
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.count_distinct("submitted_at").alias("n_submissions"),
+                 F.min("submitted_at").alias("first_submitted_at"),
+                 F.max("submitted_at").alias("last_submitted_at"))
+            .where(F.col("n_submissions") > 1))

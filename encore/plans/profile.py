@@ -86,6 +86,38 @@ FROM r
 """
 
 
+LATE_LISTEN_PROFILE_SQL = """
+WITH c AS (
+  SELECT user_id, epoch_us(submitted_at) - epoch_us(listened_at) AS d,
+         CASE WHEN listened_at < TIMESTAMPTZ '2000-01-01 00:00:00+00' THEN 'clock_reset'
+              WHEN epoch_us(submitted_at) - epoch_us(listened_at) >= 86400000000 THEN 'late'
+              WHEN epoch_us(submitted_at) - epoch_us(listened_at) < 0 THEN 'early'
+              ELSE 'on_time' END AS arrival
+  FROM listens)
+SELECT arrival, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT user_id) AS BIGINT) AS n_users,
+       min(d) / 86400000000.0 AS min_delay_days, max(d) / 86400000000.0 AS max_delay_days
+FROM c GROUP BY arrival
+"""
+
+RESUBMITTED_LISTENS_SQL = """
+SELECT user_id, recording_msid, listened_at, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(DISTINCT submitted_at) AS BIGINT) AS n_submissions,
+       min(submitted_at) AS first_submitted_at, max(submitted_at) AS last_submitted_at
+FROM listens WHERE user_id IS NOT NULL AND recording_msid IS NOT NULL
+GROUP BY user_id, recording_msid, listened_at HAVING count(DISTINCT submitted_at) > 1
+"""
+
+
+def late_listen_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training listens by arrival class: on time, late, early or with a reset clock."""
+    return prof.late_listen_profile(inputs.listens(spark, data_dir))
+
+
+def resubmitted_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training listens that a client submitted more than once at different times."""
+    return prof.resubmitted_listens(inputs.listens(spark, data_dir))
+
+
 def count_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the listen table exactly as read."""
     return prof.row_count(inputs.listens(spark, data_dir))
