@@ -66,6 +66,16 @@ class StageStore:
             build().write.mode("errorifexists").parquet(done)
         return self.spark.read.parquet(done)
 
+    def stage_partitioned(self, stage: str, build, partition_by: list[str]) -> str:
+        """Like ``stage`` for a table written with ``partitionBy``; returns its path."""
+        done = self.committed_path(stage)
+        if done is None:
+            attempts = self._attempts(stage)
+            number = (attempts[-1] + 1) if attempts else 0
+            done = f"{self.root}/{stage}/attempt-{number}"
+            build().write.mode("errorifexists").partitionBy(*partition_by).parquet(done)
+        return done
+
     def committed_stages(self, prefix: str) -> list[tuple[str, str]]:
         """(stage name, committed path) of every finished stage whose name starts with
         ``prefix``, in name order."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.catalogue import index_catalogue
 from encore.operators.profile import LISTEN_COLUMNS, ranked_top, rejection_reason
-from encore.operators.ratings import scale_per_user, user_item_counts
+from encore.operators.ratings import ratings_from_pairs
 from encore.sources import LISTENS_SCHEMA, StageStore, read_tracks
 from encore.sources.store import _fs_and_path
 
@@ -148,35 +148,67 @@ def read_top_tracks(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def ratings_refresh_stream(spark: SparkSession, source: str, tracks_path: str, out_root: str,
-                           max_files_per_trigger: int | None = None, available_now: bool = True):
+                           max_files_per_trigger: int | None = None, available_now: bool = True,
+                           user_buckets: int = 64, compact_every: int = 16):
     """Keep the ratings table current, recomputing only users with new resolved listens.
 
     For each batch: resolve listens through the (static) training index and commit the
-    batch's (user, item) counts; collect every committed count of the batch's users;
-    recompute those users' ratings; commit them together with the list of touched users.
-    A user's current ratings are those of the latest batch that touched the user, so
-    rows that stop qualifying disappear.
+    batch's (user, item) counts, partitioned by a hash bucket of the user; gather the
+    touched users' counts from the latest compaction and later deltas, reading only the
+    touched buckets (partition pruning); recompute those users' ratings and commit them
+    with the list of touched users. Every ``compact_every`` batches the deltas are merged
+    into a new compaction, so the files a batch reads stay bounded. A user's current
+    ratings are those of the latest batch that touched the user, so rows that stop
+    qualifying disappear.
     """
     index = index_catalogue(read_tracks(spark, tracks_path)).select(MSID, ITEM)
     index = index.checkpoint(eager=True)
     store = StageStore(spark, out_root)
+    bucket = F.pmod(F.xxhash64(F.col(USER)), F.lit(user_buckets)).cast("int")
+
+    def counts_since(upto: str, buckets=None) -> DataFrame | None:
+        """Committed pair counts up to batch tag ``upto``: latest compaction plus later deltas."""
+        compactions = [(n[len("compact-"):], p) for n, p in store.committed_stages("compact-")
+                       if n[len("compact-"):] <= upto]
+        base_tag = compactions[-1][0] if compactions else ""
+        paths = [p for _, p in compactions[-1:]]
+        paths += [p for n, p in store.committed_stages("pairs-")
+                  if base_tag < n[len("pairs-"):] <= upto]
+        if not paths:
+            return None
+        frame = spark.read.option("basePath", paths[0]).parquet(paths[0])
+        for path in paths[1:]:
+            frame = frame.unionByName(spark.read.option("basePath", path).parquet(path))
+        if buckets is not None:
+            frame = frame.where(F.col("_ub").isin(buckets))
+        return frame
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"{batch_id:012d}"
-        delta = store.stage(f"pairs-{tag}", lambda: (
-            batch.where(F.col(USER).isNotNull() & F.col(MSID).isNotNull())
-            .groupBy(USER, MSID).agg(F.count(F.lit(1)).alias("_n"))
-            .join(index, MSID, "inner")
-            .groupBy(USER, ITEM).agg(F.sum("_n").cast("long").alias("num_listens"))))
-        touched = store.stage(f"touched-{tag}", lambda: delta.select(USER).distinct())
+
+        def delta_pairs() -> DataFrame:
+            return (batch.where(F.col(USER).isNotNull() & F.col(MSID).isNotNull())
+                    .groupBy(USER, MSID).agg(F.count(F.lit(1)).alias("_n"))
+                    .join(index, MSID, "inner")
+                    .groupBy(USER, ITEM).agg(F.sum("_n").cast("long").alias("num_listens"))
+                    .withColumn("_ub", bucket).repartition("_ub"))
+        store.stage_partitioned(f"pairs-{tag}", delta_pairs, ["_ub"])
+        touched = store.stage(f"touched-{tag}", lambda: spark.read.parquet(
+            store.committed_path(f"pairs-{tag}")).select(USER).distinct())
+        # At most ``user_buckets`` values: read on the driver to prune partitions.
+        buckets = [r["_ub"] for r in touched.select(bucket.alias("_ub")).distinct().collect()]
 
         def recompute() -> DataFrame:
-            paths = [p for _, p in store.committed_stages("pairs-")]
-            history = spark.read.parquet(*paths).join(touched, USER, "left_semi")
+            history = counts_since(tag, buckets).join(touched, USER, "left_semi")
             pairs = history.groupBy(USER, ITEM).agg(F.sum("num_listens").cast("long")
                                                     .alias("num_listens"))
-            return scale_per_user(user_item_counts(pairs))
+            return ratings_from_pairs(pairs)
         store.stage(f"ratings-{tag}", recompute)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            store.stage_partitioned(f"compact-{tag}", lambda: (
+                counts_since(tag).groupBy(USER, ITEM, "_ub")
+                .agg(F.sum("num_listens").cast("long").alias("num_listens"))
+                .repartition("_ub")), ["_ub"])
 
     writer = (listen_stream(spark, source, max_files_per_trigger).writeStream
               .option("checkpointLocation", f"{out_root}/_checkpoints/ratings")

@@ -1,4 +1,6 @@
 import os
+
+import pytest
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -68,15 +70,18 @@ def test_item_stats_and_top_tracks_streams(spark, small_dir, scratch):
     assert _rows(st.read_top_tracks(spark, top_out)) == _rows(top_by_listens(listens, 100))
 
 
-def test_ratings_refresh_matches_batch(spark, small_dir, scratch):
-    paths = _write_batches(spark, small_dir, scratch, parts=3)
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_ratings_refresh_matches_batch(spark, small_dir, scratch, compact_every):
+    paths = _write_batches(spark, small_dir, scratch, parts=5)
     source = os.path.join(scratch, "incoming")
-    _publish(paths, 1, source)
+    _publish(paths, 2, source)
     out = os.path.join(scratch, "ratings")
     tracks = table_path(small_dir, "tracks")
-    st.ratings_refresh_stream(spark, source, tracks, out, max_files_per_trigger=1)
-    _publish(paths, 3, source)
-    st.ratings_refresh_stream(spark, source, tracks, out, max_files_per_trigger=1)
+    st.ratings_refresh_stream(spark, source, tracks, out, max_files_per_trigger=1,
+                              user_buckets=8, compact_every=compact_every)
+    _publish(paths, 5, source)
+    st.ratings_refresh_stream(spark, source, tracks, out, max_files_per_trigger=1,
+                              user_buckets=8, compact_every=compact_every)
     batch = build_ratings(read_listens(spark, table_path(small_dir, "listens")),
                           index_catalogue(read_tracks(spark, tracks)))
     got = {(r.user_id, r.reindex_int): round(r.scaled_rating, 12)
