@@ -28,6 +28,11 @@ def label_pairs(labels: DataFrame, item: str, user: str = USER) -> DataFrame:
             .select(user, item).distinct())
 
 
+def pair_with_truth(recs: DataFrame, truth: DataFrame, user: str = USER) -> DataFrame:
+    """Personal lists next to held-out lists; users missing on either side are dropped."""
+    return truth.join(recs, user, "inner")
+
+
 def label_population(pairs: DataFrame, user: str = USER) -> DataFrame:
     """(user, n_labels) for every user with at least one label."""
     return pairs.groupBy(user).agg(F.count(F.lit(1)).alias("n_labels"))

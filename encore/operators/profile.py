@@ -222,3 +222,21 @@ def resubmitted_listens(listens: DataFrame) -> DataFrame:
                  F.min("submitted_at").alias("first_submitted_at"),
                  F.max("submitted_at").alias("last_submitted_at"))
             .where(F.col("n_submissions") > 1))
+
+
+def project_columns(df: DataFrame, keep: list[str] | None = None,
+                    drop: list[str] | None = None) -> DataFrame:
+    """Keep only ``keep`` (in that order) and/or drop ``drop``; names are checked first."""
+    missing = [c for c in (keep or []) + (drop or []) if c not in df.columns]
+    if missing:
+        raise ValueError(f"unknown columns: {missing}")
+    out = df.select(*keep) if keep else df
+    return out.drop(*drop) if drop else out
+
+
+def drop_null_keys(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows whose given columns are all non-null (NaN is not tested)."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
