@@ -2,7 +2,7 @@
 
 * distinct listeners per msid: a mergeable HyperLogLog sketch per msid
   (``hll_sketch_agg``), combined across tasks like any partial aggregate;
-* distinct users and msids of a log: ``approx_count_distinct`` (HyperLogLog++);
+* distinct users and msids of a log: the same HyperLogLog sketches, one per column;
 * quantiles of per-msid counts: ``percentile_approx`` (a mergeable quantile summary);
 * heavy hitters: exact counts over a seeded Bernoulli sample whose rate is chosen from
   the row count so that each estimate is within ``eps * N`` of the truth with a wide
@@ -38,11 +38,16 @@ def approx_item_listeners(listens: DataFrame, lg_config_k: int = 16) -> DataFram
                     .alias("approx_listeners")))
 
 
-def approx_listen_profile(listens: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Exact rows and HyperLogLog++ estimates of distinct users and msids."""
+def approx_listen_profile(listens: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Exact rows and HyperLogLog sketch estimates of distinct users and msids.
+
+    lg_config_k = 16 gives a relative standard error of about 0.4%, so the 2% bound is
+    five standard errors away; the sketches merge across tasks like partial aggregates.
+    """
+    def est(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k)).cast("double")
     return listens.agg(F.count(F.lit(1)).alias("n_rows"),
-                       F.approx_count_distinct(USER, rsd).cast("double").alias("approx_users"),
-                       F.approx_count_distinct(MSID, rsd).cast("double").alias("approx_msids"))
+                       est(USER).alias("approx_users"), est(MSID).alias("approx_msids"))
 
 
 def approx_item_count_quantiles(listens: DataFrame, quantiles=(0.5, 0.9, 0.99, 0.999),
