@@ -1,7 +1,7 @@
-"""Command-line runner: ``python -m encore JOB --data-dir DIR [--out PATH] [--overwrite]``.
+"""Command-line runner: ``python -m encore JOB --data-dir DIR [--out PATH]``.
 
 Runs one job over the tables in DIR. With ``--out`` the result is written as Parquet
-(an existing output is refused unless ``--overwrite``); split jobs write one table per
+(an existing output is refused, never replaced); split jobs write one table per
 side under ``OUT/train`` and ``OUT/validation``. Row counts of the inputs read and of every
 written table are printed, so each preparation step reports its before and after.
 Without ``--out`` the first rows are shown.
@@ -24,7 +24,6 @@ def main(argv=None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--data-dir", required=True)
     parser.add_argument("--out")
-    parser.add_argument("--overwrite", action="store_true")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"encore-{args.job}").getOrCreate()
@@ -34,7 +33,7 @@ def main(argv=None) -> None:
     if not args.out:
         result.show(args.show, truncate=False)
     else:
-        mode = "overwrite" if args.overwrite else "errorifexists"
+        mode = "errorifexists"
         flag = SPLIT_OUTPUTS.get(args.job)
         if flag:
             labelled = result.checkpoint(eager=True)

@@ -70,11 +70,14 @@ def read_track_factors(spark: SparkSession, path: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet.
+    """Write ``df`` as Parquet, refusing to touch an existing output.
 
-    The default mode refuses to replace an existing output; pass ``mode="overwrite"``
-    to replace it on purpose.
+    ``mode`` is "errorifexists" (the default) or "append". Replacing an output would
+    delete files this job did not make, so it is refused: write to a new path instead.
     """
+    if mode not in ("errorifexists", "error", "append"):
+        raise ValueError(f"write mode {mode!r} is not allowed: existing outputs are never "
+                         "replaced or deleted; write to a new path instead")
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
