@@ -68,3 +68,33 @@ def default_parallelism(spark: SparkSession) -> int:
         return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     except (TypeError, ValueError):
         return 200
+
+
+def cluster_conf(input_bytes: int, total_cores: int,
+                 target_partition_bytes: int = 256 * 1024 * 1024,
+                 shuffle_partition_bytes: int = 1024 * 1024 * 1024) -> dict:
+    """Settings for a large cluster, sized from the bytes of the largest input table.
+
+    * ``spark.sql.files.maxPartitionBytes``: scan splits of ``target_partition_bytes``.
+    * ``spark.sql.shuffle.partitions``: enough that a shuffle of the whole input gives
+      partitions of about ``shuffle_partition_bytes`` (at least three per core, at most
+      100,000 so map-by-reduce shuffle blocks stay manageable); adaptive execution
+      coalesces them after partial aggregation has shrunk the data.
+    * skew-join splitting on, so a hit track's or heavy listener's join partition is cut
+      into pieces at run time.
+    * the broadcast threshold stays small: only tables bounded by construction (top-k
+      lists, parameter grids, heavy-user lists) are broadcast explicitly.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // shuffle_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(min(partitions, 100_000)),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+    }
