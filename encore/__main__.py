@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from encore.plans.catalog_of_jobs import JOBS, SPLIT_OUTPUTS
 from encore.sources import read_listens, table_path, write_table
+from encore.session import checkpoint
 
 
 def main(argv=None) -> None:
@@ -36,7 +37,7 @@ def main(argv=None) -> None:
         mode = "errorifexists"
         flag = SPLIT_OUTPUTS.get(args.job)
         if flag:
-            labelled = result.checkpoint(eager=True)
+            labelled = checkpoint(result)
             for side, keep in (("train", True), ("validation", False)):
                 path = f"{args.out.rstrip('/')}/{side}"
                 write_table(labelled.where(F.col(flag) == keep).drop(flag), path, mode)

@@ -17,7 +17,7 @@ from encore.operators.ratings import build_ratings, resolved_pair_counts
 from encore.plans import inputs
 from encore.plans.catalogue import INDEXED_CATALOGUE_SQL
 from encore.plans.ratings import RATINGS_SQL, USER_ITEM_COUNTS_SQL
-from encore.session import new_work_dir
+from encore.session import checkpoint, new_work_dir
 from encore.sources import StageStore, read_listens, read_tracks
 
 USER = "user_id"
@@ -296,7 +296,7 @@ def tune_then_test_popularity(spark: SparkSession, data_dir: str, seed: int = 42
     from encore.operators.splits import split_per_user
     index = inputs.training_index(spark, data_dir)
     train_log = inputs.listens(spark, data_dir)
-    split = split_per_user(train_log, 0.8, seed).checkpoint(eager=True)
+    split = checkpoint(split_per_user(train_log, 0.8, seed))
     fit_side = split.where(F.col("is_train")).drop("is_train")
     val_side = split.where(~F.col("is_train")).drop("is_train")
     val = popularity_grid_metrics(build_ratings(fit_side, index),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import profile as prof
 from encore.plans import inputs
+from encore.session import checkpoint
 
 LISTEN_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS n_rows FROM listens"
 
@@ -141,7 +142,7 @@ def write_clean_listens(spark: SparkSession, listens_path: str, clean_path: str,
     counts come from one evaluation.
     """
     from encore.sources import read_listens, write_table
-    labelled = prof.clean_listens(read_listens(spark, listens_path)).checkpoint(eager=True)
+    labelled = checkpoint(prof.clean_listens(read_listens(spark, listens_path)))
     clean = labelled.where(F.col("reason").isNull() & ~F.col("is_repeat"))
     write_table(clean.select(*prof.LISTEN_COLUMNS), clean_path, mode)
     write_table(labelled.where(F.col("reason").isNotNull())

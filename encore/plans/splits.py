@@ -10,6 +10,7 @@ from encore.operators.ratings import resolved_pair_counts
 from encore.plans import inputs
 from encore.plans.catalogue import INDEXED_CATALOGUE_SQL
 from encore.sources import read_listens, write_table
+from encore.session import checkpoint
 
 SPLIT_SEED = 42
 
@@ -90,8 +91,8 @@ def write_split(spark: SparkSession, listens_path: str, train_path: str, validat
     assignment without recomputing it.
     """
     raw = read_listens(spark, listens_path)
-    labelled = (spl.split_per_user(raw, fraction, seed) if per_user
-                else spl.split_random(raw, fraction, seed)).checkpoint(eager=True)
+    labelled = checkpoint(spl.split_per_user(raw, fraction, seed) if per_user
+                          else spl.split_random(raw, fraction, seed))
     cols = [c for c in labelled.columns if c != "is_train"]
     write_table(labelled.where(F.col("is_train")).select(*cols), train_path, mode)
     write_table(labelled.where(~F.col("is_train")).select(*cols), validation_path, mode)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,19 +45,31 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is the folder named by ``spark.checkpoint.dir`` (or set with
-    ``SparkContext.setCheckpointDir``). Jobs never fall back to a machine-local
-    temporary folder, because executors on other hosts could not read it.
+    ``SparkContext.setCheckpointDir``). On a cluster there is no fallback: executors on
+    other hosts could not read a machine-local folder. Only a ``local[...]`` session, whose
+    executors all run on this machine, gets a fresh local folder when none is set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "No shared work folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder all executors can reach.")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "No shared work folder: set spark.checkpoint.dir (or call "
+                "SparkContext.setCheckpointDir) to a folder all executors can reach.")
+        root = tempfile.mkdtemp(prefix="encore-work-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpoint(df):
+    """Eagerly checkpoint ``df`` to the shared work folder (reliable, survives executor loss)."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the work root for one run of a job."""
     return f"{work_root(spark)}/encore-{name}-{uuid.uuid4().hex[:12]}"

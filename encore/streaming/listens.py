@@ -21,6 +21,7 @@ from encore.operators.profile import LISTEN_COLUMNS, ranked_top, rejection_reaso
 from encore.operators.ratings import ratings_from_pairs
 from encore.sources import LISTENS_SCHEMA, StageStore, read_tracks
 from encore.sources.store import _fs_and_path
+from encore.session import checkpoint
 
 MSID = "recording_msid"
 USER = "user_id"
@@ -162,7 +163,7 @@ def ratings_refresh_stream(spark: SparkSession, source: str, tracks_path: str, o
     qualifying disappear.
     """
     index = index_catalogue(read_tracks(spark, tracks_path)).select(MSID, ITEM)
-    index = index.checkpoint(eager=True)
+    index = checkpoint(index)
     store = StageStore(spark, out_root)
     bucket = F.pmod(F.xxhash64(F.col(USER)), F.lit(user_buckets)).cast("int")
 
