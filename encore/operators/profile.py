@@ -240,3 +240,33 @@ def drop_null_keys(df: DataFrame, cols: list[str]) -> DataFrame:
     for c in cols:
         cond = cond & F.col(c).isNotNull()
     return df.where(cond)
+
+
+def listen_concentration(listens: DataFrame, fractions=(0.01, 0.05, 0.1, 0.2, 0.5)) -> DataFrame:
+    """Share of listens held by the most-played ``fraction`` of msids, per fraction.
+
+    Per non-null msid n = listens with a non-null user; the top ceil(fraction * n_items)
+    msids by n hold ``listen_share`` of all such listens. The share depends only on the
+    multiset of counts, so it is read off a histogram of counts (how many msids were
+    played exactly n times): its rows are distinct count values, at most about
+    sqrt(2 * listens) of them, so its cumulative window stays small at any scale.
+    """
+    counts = (listens.where(F.col(MSID).isNotNull()).groupBy(MSID)
+              .agg(F.count(USER).alias("n")))
+    hist = counts.groupBy("n").agg(F.count(F.lit(1)).alias("items"))
+    from pyspark.sql import Window
+    down = Window.orderBy(F.col("n").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    everything = Window.partitionBy()
+    hist = (hist.withColumn("_cum_items", F.sum("items").over(down))
+            .withColumn("_cum_listens", F.sum(F.col("n") * F.col("items")).over(down))
+            .withColumn("_n_items", F.sum("items").over(everything))
+            .withColumn("_total", F.sum(F.col("n") * F.col("items")).over(everything)))
+    grid = F.explode(F.array(*[F.lit(float(f)) for f in fractions])).alias("top_fraction")
+    top = F.ceil(F.col("top_fraction") * F.col("_n_items")).cast("long")
+    before_items = F.col("_cum_items") - F.col("items")
+    before_listens = F.col("_cum_listens") - F.col("n") * F.col("items")
+    return (hist.select("*", grid).withColumn("n_top_items", top)
+            .where((before_items < F.col("n_top_items")) & (F.col("n_top_items") <= F.col("_cum_items")))
+            .select("top_fraction", "n_top_items",
+                    F.try_divide((before_listens + (F.col("n_top_items") - before_items) * F.col("n"))
+                                 .cast("double"), F.col("_total").cast("double")).alias("listen_share")))

@@ -17,6 +17,8 @@ JOBS = {
     "listen_profile": profile.listen_profile,
     "late_listen_profile": profile.late_listen_profile,
     "resubmitted_listens": profile.resubmitted_listens,
+    "listen_concentration": profile.listen_concentration,
+    "cold_start_tracks": splits.cold_start_tracks,
     "clean_listens": profile.clean_listens,
     "filter_rare_tracks": profile.filter_rare_tracks,
     "item_listener_stats": profile.item_listener_stats,

@@ -119,6 +119,25 @@ def resubmitted_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.resubmitted_listens(inputs.listens(spark, data_dir))
 
 
+LISTEN_CONCENTRATION_SQL = """
+WITH c AS (SELECT recording_msid, count(user_id) AS n FROM listens
+           WHERE recording_msid IS NOT NULL GROUP BY recording_msid),
+r AS (SELECT n, row_number() OVER (ORDER BY n DESC, recording_msid) AS pos,
+             count(*) OVER () AS n_items, sum(n) OVER () AS total FROM c),
+g AS (SELECT unnest([0.01, 0.05, 0.1, 0.2, 0.5]) AS top_fraction)
+SELECT CAST(g.top_fraction AS DOUBLE) AS top_fraction,
+       CAST(ceil(g.top_fraction * max(r.n_items)) AS BIGINT) AS n_top_items,
+       CAST(sum(r.n) FILTER (WHERE r.pos <= ceil(g.top_fraction * r.n_items)) AS DOUBLE)
+           / max(r.total) AS listen_share
+FROM g, r GROUP BY g.top_fraction
+"""
+
+
+def listen_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated listening is: the listen share of the top 1-50% of msids."""
+    return prof.listen_concentration(inputs.listens(spark, data_dir))
+
+
 def count_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the listen table exactly as read."""
     return prof.row_count(inputs.listens(spark, data_dir))

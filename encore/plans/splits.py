@@ -41,6 +41,30 @@ FROM j
 """
 
 
+COLD_START_TRACKS_SQL = f"""
+WITH idx AS ({INDEXED_CATALOGUE_SQL}),
+tr AS (SELECT DISTINCT i.reindex_int FROM listens l JOIN idx i ON l.recording_msid = i.recording_msid
+       WHERE l.user_id IS NOT NULL),
+ho AS (SELECT i.reindex_int, count(*) AS n, count(DISTINCT l.user_id) AS u FROM listens_test l
+       JOIN idx i ON l.recording_msid = i.recording_msid WHERE l.user_id IS NOT NULL
+       GROUP BY i.reindex_int)
+SELECT ho.reindex_int, CAST(ho.n AS BIGINT) AS n_heldout_listens, CAST(ho.u AS BIGINT) AS n_users
+FROM ho WHERE ho.reindex_int NOT IN (SELECT reindex_int FROM tr)
+"""
+
+
+def cold_start_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out tracks with no resolved training listen: no recommender trained on the
+    training log can place them, so their listens bound every model's recall."""
+    index = inputs.training_index(spark, data_dir)
+    train_items = resolved_pair_counts(inputs.listens(spark, data_dir), index).select("reindex_int")
+    held = resolved_pair_counts(inputs.listens_test(spark, data_dir), index)
+    per_item = held.groupBy("reindex_int").agg(
+        F.sum("num_listens").cast("long").alias("n_heldout_listens"),
+        F.count(F.lit(1)).alias("n_users"))
+    return per_item.join(train_items.distinct(), "reindex_int", "left_anti")
+
+
 def split_listens_random(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listen with is_train drawn independently with probability 0.8 (seed 42)."""
     return spl.split_random(inputs.listens(spark, data_dir), 0.8, SPLIT_SEED)
