@@ -102,3 +102,14 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def remove_own_output(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run wrote itself (an intermediate table that is superseded).
+
+    Only for paths the caller created in the same run; never for inputs or outputs named
+    by arguments or settings.
+    """
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
