@@ -114,24 +114,30 @@ def listen_profile(listens: DataFrame, tracks: DataFrame) -> DataFrame:
     """One row of volume, missing keys, repeats, distinct counts, misses and time range.
 
     Each distinct count is its own aggregation, so Spark does not have to expand every
-    row once per distinct column; the catalogue check runs on distinct msids.
+    row once per distinct column. The per-msid aggregate also carries the row, null and
+    time-range totals, and the catalogue check runs on its distinct msids.
     """
-    basics = listens.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col(USER).isNull()).alias("n_null_user"),
-        F.count_if(F.col(MSID).isNull()).alias("n_null_msid"),
-        F.min("listened_at").alias("min_listened_at"),
-        F.max("listened_at").alias("max_listened_at"))
+    per_msid = (listens.groupBy(MSID)
+                .agg(F.count(F.lit(1)).alias("_rows"),
+                     F.count_if(F.col(USER).isNull()).alias("_null_user"),
+                     F.min("listened_at").alias("_min_at"),
+                     F.max("listened_at").alias("_max_at")))
+    basics = per_msid.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce(F.sum("_null_user"), F.lit(0)).cast("long").alias("n_null_user"),
+        F.coalesce(F.sum(F.when(F.col(MSID).isNull(), F.col("_rows"))), F.lit(0)).cast("long")
+        .alias("n_null_msid"),
+        F.count(MSID).alias("n_msids"),
+        F.min("_min_at").alias("min_listened_at"),
+        F.max("_max_at").alias("max_listened_at"))
     users = (listens.where(F.col(USER).isNotNull()).select(USER).distinct()
              .agg(F.count(F.lit(1)).alias("n_users")))
-    per_msid = (listens.where(F.col(MSID).isNotNull()).groupBy(MSID)
-                .agg(F.count(F.lit(1)).alias("_rows")))
-    msids = per_msid.agg(F.count(F.lit(1)).alias("n_msids"))
-    unknown = (per_msid.join(tracks.select(MSID).distinct(), MSID, "left_anti")
+    unknown = (per_msid.where(F.col(MSID).isNotNull())
+               .join(tracks.select(MSID).distinct(), MSID, "left_anti")
                .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("n_unknown_msid")))
     distinct_rows = (listens.select(*LISTEN_COLUMNS).distinct()
                      .agg(F.count(F.lit(1)).alias("_distinct_rows")))
-    merged = merge_single_rows([basics, users, msids, unknown, distinct_rows])
+    merged = merge_single_rows([basics, users, unknown, distinct_rows])
     return merged.select(
         "n_rows", "n_null_user", "n_null_msid", "n_users", "n_msids",
         (F.col("n_rows") - F.col("_distinct_rows")).alias("n_repeat_rows"),
