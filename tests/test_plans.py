@@ -42,3 +42,16 @@ def test_shared_list_is_broadcast_not_expanded(spark, small_dir):
     text = _formatted(baselines.evaluate_popularity(spark, small_dir))
     assert "BroadcastExchange" in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_per_user_split_ranks_only_within_buckets(spark, small_dir):
+    from encore.plans import splits
+    text = _formatted(splits.split_listens_per_user(spark, small_dir))
+    windows = [line for line in text.splitlines() if "row_number()" in line and "windowspecdefinition" in line]
+    assert windows and all("windowspecdefinition(user_id#" in w and "_b#" in w for w in windows)
+
+
+def test_hot_listener_list_is_the_only_split_broadcast(spark, small_dir):
+    from encore.plans import splits
+    text = _formatted(splits.split_listens_per_user(spark, small_dir))
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
