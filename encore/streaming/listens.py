@@ -79,11 +79,11 @@ def read_ingested(spark: SparkSession, out_root: str, side: str = "clean") -> Da
 
 
 def _publish_versions(spark: SparkSession, root: str, transform):
-    """foreachBatch body: write ``transform(batch)`` as committed version ``batch_id``."""
+    """foreachBatch body: write ``transform(batch, batch_id)`` as committed version ``batch_id``."""
     store = StageStore(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.stage(f"version-{batch_id:012d}", lambda: transform(batch))
+        store.stage(f"version-{batch_id:012d}", lambda: transform(batch, batch_id))
     return handle
 
 
@@ -91,36 +91,70 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return StageStore(spark, root).latest("version-")
 
 
+def _monotone_deltas(spark: SparkSession, root: str, key: str, value: str,
+                     compact_every: int):
+    """foreachBatch body for update-mode counts that only grow.
+
+    Each batch commits the rows whose count changed. Every ``compact_every`` batches the
+    latest value per key is committed as a compaction, so readers combine one compaction
+    with at most ``compact_every`` deltas.
+    """
+    store = StageStore(spark, root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tag = f"{batch_id:012d}"
+        store.stage(f"delta-{tag}", lambda: batch.select(key, value))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            store.stage(f"compact-{tag}", lambda: _latest_counts(spark, root, key, value, tag))
+    return handle
+
+
+def _latest_counts(spark: SparkSession, root: str, key: str, value: str,
+                   upto: str = "~") -> DataFrame | None:
+    """Current value per key: the largest committed value (counts only grow)."""
+    store = StageStore(spark, root)
+    compactions = [(n[len("compact-"):], p) for n, p in store.committed_stages("compact-")
+                   if n[len("compact-"):] <= upto]
+    base = compactions[-1][0] if compactions else ""
+    paths = [p for _, p in compactions[-1:]]
+    paths += [p for n, p in store.committed_stages("delta-") if base < n[len("delta-"):] <= upto]
+    if not paths:
+        return None
+    return spark.read.parquet(*paths).groupBy(key).agg(F.max(value).alias(value))
+
+
 def item_listener_stats_stream(spark: SparkSession, source: str, out_root: str,
                                max_files_per_trigger: int | None = None,
-                               available_now: bool = True):
+                               available_now: bool = True, compact_every: int = 16):
     """Keep per-msid listens and exact distinct listeners current as listens arrive.
 
     Two stateful queries share the source: one counts listens per msid, the other keeps
-    first-seen (msid, user) pairs in the state store and counts them per msid. Each
-    publishes a versioned table after every batch; ``read_item_listener_stats`` joins the
-    latest versions.
+    first-seen (msid, user) pairs in the state store and counts them per msid. Both run in
+    update mode, so a batch publishes only the msids whose counts changed; since counts
+    only grow, the current table is the largest committed value per msid
+    (``read_item_listener_stats``).
     """
     stream = listen_stream(spark, source, max_files_per_trigger)
     listens = stream.groupBy(MSID).agg(F.count(USER).alias("num_listens"))
     listeners = (stream.where(F.col(USER).isNotNull()).dropDuplicates([MSID, USER])
                  .groupBy(MSID).agg(F.count(F.lit(1)).alias("num_unique_users")))
     queries = []
-    for name, frame in (("listens", listens), ("listeners", listeners)):
-        writer = (frame.writeStream.outputMode("complete")
+    for name, frame, value in (("listens", listens, "num_listens"),
+                               ("listeners", listeners, "num_unique_users")):
+        writer = (frame.writeStream.outputMode("update")
                   .option("checkpointLocation", f"{out_root}/_checkpoints/{name}")
-                  .foreachBatch(_publish_versions(spark, f"{out_root}/{name}", lambda b: b)))
+                  .foreachBatch(_monotone_deltas(spark, f"{out_root}/{name}", MSID, value,
+                                                 compact_every)))
         queries.append(_run(writer, available_now))
     return queries
 
 
 def read_item_listener_stats(spark: SparkSession, out_root: str) -> DataFrame:
-    """Latest published per-msid listens and distinct listeners."""
-    listens = spark.read.parquet(latest_version(spark, f"{out_root}/listens"))
-    path = latest_version(spark, f"{out_root}/listeners")
-    if path is None:
+    """Current per-msid listens and distinct listeners."""
+    listens = _latest_counts(spark, f"{out_root}/listens", MSID, "num_listens")
+    listeners = _latest_counts(spark, f"{out_root}/listeners", MSID, "num_unique_users")
+    if listeners is None:
         return listens.select(MSID, "num_listens", F.lit(0).cast("long").alias("num_unique_users"))
-    listeners = spark.read.parquet(path)
     joined = listens.join(listeners, listens[MSID].eqNullSafe(listeners[MSID]), "left")
     return joined.select(listens[MSID], "num_listens",
                          F.coalesce(F.col("num_unique_users"), F.lit(0)).cast("long")
@@ -129,18 +163,31 @@ def read_item_listener_stats(spark: SparkSession, out_root: str) -> DataFrame:
 
 def top_tracks_stream(spark: SparkSession, source: str, out_root: str, k: int = 100,
                       max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Maintain the k most-played msids: a running count per msid in the state store,
-    and after every batch a replacement top-k list as a new committed version."""
+    """Maintain the k most-played msids as listens arrive.
+
+    Running counts live in the state store and each batch receives only the msids whose
+    count changed (update mode). Counts only grow, so an msid that did not change cannot
+    overtake the previous list: the new list is the top k of the previous list and the
+    changed msids, and each batch costs the changed msids plus k rows.
+    """
     stream = listen_stream(spark, source, max_files_per_trigger)
     counts = (stream.where(F.col(USER).isNotNull() & F.col(MSID).isNotNull())
               .groupBy(MSID).agg(F.count(F.lit(1)).alias("num_listens")))
-
-    def top(batch: DataFrame) -> DataFrame:
-        return ranked_top(batch, [F.col("num_listens").desc(), F.col(MSID).asc()], k,
+    root = f"{out_root}/top"
+
+    def top(batch: DataFrame, batch_id: int) -> DataFrame:
+        candidates = batch.select(MSID, "num_listens")
+        previous = [p for n, p in StageStore(spark, root).committed_stages("version-")
+                    if n < f"version-{batch_id:012d}"]
+        if previous:
+            candidates = candidates.unionByName(
+                spark.read.parquet(previous[-1]).select(MSID, "num_listens"))
+        merged = candidates.groupBy(MSID).agg(F.max("num_listens").alias("num_listens"))
+        return ranked_top(merged, [F.col("num_listens").desc(), F.col(MSID).asc()], k,
                           [F.col(MSID), F.col("num_listens")]).coalesce(1)
-    writer = (counts.writeStream.outputMode("complete")
+    writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", f"{out_root}/_checkpoints/top")
-              .foreachBatch(_publish_versions(spark, f"{out_root}/top", top)))
+              .foreachBatch(_publish_versions(spark, root, top)))
     return _run(writer, available_now)
 
 

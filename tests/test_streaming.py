@@ -62,7 +62,7 @@ def test_item_stats_and_top_tracks_streams(spark, small_dir, scratch):
     source = os.path.join(scratch, "incoming")
     _publish(paths, 3, source)
     out = os.path.join(scratch, "stats")
-    st.item_listener_stats_stream(spark, source, out, max_files_per_trigger=1)
+    st.item_listener_stats_stream(spark, source, out, max_files_per_trigger=1, compact_every=2)
     listens = read_listens(spark, table_path(small_dir, "listens"))
     assert _rows(st.read_item_listener_stats(spark, out)) == _rows(item_listener_stats(listens))
     top_out = os.path.join(scratch, "top")
