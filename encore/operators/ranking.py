@@ -16,15 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.session import checkpoint, default_parallelism
+from encore.session import checkpoint
 
 
 def _positions(keys: DataFrame, key: str, weight: str, partitions: int | None) -> DataFrame:
     """Add ``_before``: total weight of all keys strictly smaller than each key."""
-    spark = keys.sparkSession
-    n_parts = partitions or default_parallelism(spark)
-    ranged = checkpoint(keys.repartitionByRange(n_parts, F.col(key))
-                        .withColumn("_pid", F.spark_partition_id()))
+    # Without an explicit count, adaptive execution sizes the range partitions; it only
+    # merges adjacent ones, so partition order still follows key order.
+    spread = (keys.repartitionByRange(partitions, F.col(key)) if partitions
+              else keys.repartitionByRange(F.col(key)))
+    ranged = checkpoint(spread.withColumn("_pid", F.spark_partition_id()))
     totals = ranged.groupBy("_pid").agg(F.sum(weight).alias("_part_weight"))
     # One row per range partition, so this window's single partition stays tiny.
     offsets = totals.withColumn(
