@@ -83,8 +83,3 @@ def approx_top_items(listens: DataFrame, k: int = 100, eps: float = 0.001,
     counts = sample.groupBy(MSID).agg((F.count(F.lit(1)) / F.lit(rate)).alias("est_listens"))
     return ranked_top(counts, [F.col("est_listens").desc(), F.col(MSID).asc()], k,
                       [F.col(MSID), F.col("est_listens")])
-
-
-def required_sample_rows(eps: float, z: float = 5.0) -> int:
-    """Expected sample size of ``approx_top_items`` on a large log."""
-    return int(math.ceil((z / eps) ** 2))

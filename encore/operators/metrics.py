@@ -33,22 +33,6 @@ def pair_with_truth(recs: DataFrame, truth: DataFrame, user: str = USER) -> Data
     return truth.join(recs, user, "inner")
 
 
-def label_population(pairs: DataFrame, user: str = USER) -> DataFrame:
-    """(user, n_labels) for every user with at least one label."""
-    return pairs.groupBy(user).agg(F.count(F.lit(1)).alias("n_labels"))
-
-
-def restrict_population(population: DataFrame, recs: DataFrame, cold_users: str,
-                        user: str = USER) -> DataFrame:
-    """Apply the cold-user policy: 'zero' keeps every labelled user (no list scores 0),
-    'drop' keeps only users that have a list."""
-    if cold_users == "zero":
-        return population
-    if cold_users == "drop":
-        return population.join(recs.select(user).distinct(), user, "left_semi")
-    raise ValueError("cold_users must be 'zero' or 'drop'")
-
-
 def _group_literal(group_cols, groups):
     structs = [F.struct(*[F.lit(v).alias(c) for c, v in zip(group_cols, values)])
                for values in groups]
@@ -131,11 +115,3 @@ def pick_best(results: DataFrame, metric: str = "map", position: str = "grid_pos
     """
     w = Window.orderBy(F.round(F.col(metric), 12).desc_nulls_last(), F.col(position).asc())
     return results.withColumn(flag, F.row_number().over(w) == 1)
-
-
-def merge_one_row(*frames: DataFrame) -> DataFrame:
-    """Put several one-row results with distinct columns side by side, without a join."""
-    from functools import reduce
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    columns = [c for f in frames for c in f.columns]
-    return stacked.agg(*[F.max(c).alias(c) for c in columns])

@@ -62,7 +62,7 @@ def _scaled(counts: DataFrame, item: str) -> DataFrame:
     lo = raw_rating("_lo_n", "total_listens")
     hi = raw_rating("_hi_n", "total_listens")
     scaled = counts.withColumn("scaled_rating", F.try_divide(F.col("rating") - lo, hi - lo))
-    return (scaled.where(F.col("scaled_rating").isNotNull() & (F.col("scaled_rating") != 0))
+    return (drop_zero_ratings(scaled)
             .select(USER, item, "num_listens", "total_listens", "rating", "scaled_rating"))
 
 

@@ -90,3 +90,12 @@ def test_pick_best_earliest_wins_ties(spark):
                                 "beta double, grid_position int, map double")
     best = met.pick_best(res).where(F.col("is_best")).collect()
     assert [r.beta for r in best] == [1.0]
+
+
+def test_recommended_ids_and_pairing(spark):
+    from encore.functions import recommended_ids
+    recs = spark.createDataFrame([(1, [(7, 0.9), (3, 0.5)])],
+                                 "user_id long, recommendations array<struct<item:int,score:float>>")
+    assert recs.select(recommended_ids("recommendations")).first()[0] == [7, 3]
+    truth = spark.createDataFrame([(1, [3]), (2, [9])], "user_id long, listened_tracks array<int>")
+    assert met.pair_with_truth(recs, truth).count() == 1
