@@ -79,3 +79,30 @@ def test_popularity_slice_matches_golden_figures(spark, data_root, scale):
     result = met.summarize_metrics(rows).first()
     assert result.map == pytest.approx(map_value, abs=5e-7)
     assert result.precision_at_k == pytest.approx(p100, abs=5e-7)
+
+
+def test_sweeps_match_golden_figures(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from encore.operators.profile import item_listener_stats
+    folder = os.path.join(data_root, "sf0.01")
+    spark.read.parquet(f"{folder}/events.parquet").createOrReplaceTempView("events")
+    spark.read.parquet(f"{folder}/part.parquet").createOrReplaceTempView("part")
+    spark.sql(INTERACTIONS).createOrReplaceTempView("interactions")
+    index = index_catalogue(spark.sql(TRACKS))
+    split = spark.sql(SPLIT)
+    train = split.where("is_train").drop("is_train")
+    held = split.where("NOT is_train").drop("is_train")
+    grid = [0, 10, 100, 20000, 60000]
+    lists = popularity_top_k_grid(build_ratings(train, index), grid, 100)
+    pairs = met.label_pairs(resolved_pair_counts(held, index), "reindex_int")
+    rows = met.per_user_metrics(lists, pairs, None, 100, "reindex_int",
+                                group_cols=("beta", "grid_position"),
+                                groups=[(float(b), i) for i, b in enumerate(grid)], shared_list=True)
+    maps = {r.beta: r.map for r in met.summarize_metrics(rows, ("beta", "grid_position")).collect()}
+    expected = {0: 0.137118, 10: 0.183671, 100: 0.191431, 20000: 0.192629, 60000: 0.192629}
+    for beta, value in expected.items():
+        assert maps[float(beta)] == pytest.approx(value, abs=5e-7)
+    stats = item_listener_stats(train)
+    zero = [stats.where(F.col("num_unique_users") + beta == 0).count() for beta in (-5, -10, -20)]
+    assert zero == [7, 7, 5]
