@@ -106,3 +106,30 @@ def test_sweeps_match_golden_figures(spark, data_root):
     stats = item_listener_stats(train)
     zero = [stats.where(F.col("num_unique_users") + beta == 0).count() for beta in (-5, -10, -20)]
     assert zero == [7, 7, 5]
+
+
+def test_implicit_als_beats_popularity_on_planted_tastes(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from encore.operators.als import fit_als
+    from encore.operators.factors import top_k_by_dot
+    from encore.operators.ranking import dense_key_ids
+    folder = os.path.join(data_root, "sf0.01")
+    spark.read.parquet(f"{folder}/events.parquet").createOrReplaceTempView("events")
+    spark.read.parquet(f"{folder}/part.parquet").createOrReplaceTempView("part")
+    spark.sql(INTERACTIONS).createOrReplaceTempView("interactions")
+    index = index_catalogue(spark.sql(TRACKS))
+    split = spark.sql(SPLIT)
+    train = resolved_pair_counts(split.where("is_train"), index)
+    users = dense_key_ids(train, "user_id", "_u")
+    data = train.join(users, "user_id").select(
+        "_u", F.col("reindex_int").alias("_i"), F.col("num_listens").cast("float").alias("_r"))
+    model, _ = fit_als(data, "_u", "_i", "_r", rank=5, reg_param=0.1, max_iter=10,
+                       implicit=True, alpha=1.0)
+    user_f = model.userFactors.join(users, model.userFactors["id"] == users["_u"]).select(
+        "user_id", "features")
+    item_f = model.itemFactors.select(F.col("id").alias("reindex_int"), "features")
+    recs = top_k_by_dot(user_f, item_f, 100, "user_id", "reindex_int")
+    held = resolved_pair_counts(split.where("NOT is_train"), index)
+    result = met.ranking_metrics(recs, held, 100, "reindex_int", cold_users="drop").first()
+    assert result.map > 0.25  # the popularity list scores 0.1837 on the same split
