@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions import dot_product
-from encore.session import default_parallelism
 
 # Scores within this relative distance of a user's k-th best are re-scored exactly.
 _NEAR_TIE = 1e-9
@@ -86,7 +85,8 @@ def _score_blocks(k: int, user_type, item_type):
 
 def top_k_by_dot(users: DataFrame, items: DataFrame, k: int = 100, user_col: str = "user_id",
                  item_col: str = "track_id", features: str = "features",
-                 user_block_rows: int = 262144, item_block_rows: int = 262144) -> DataFrame:
+                 user_block_rows: int = 262144, item_block_rows: int = 262144,
+                 min_user_block: int = 256) -> DataFrame:
     """Each user's k best items by dot product: user_col, rank, item_col, score (double).
 
     Order: score descending, then item id ascending. Rows with NULL features are skipped
@@ -100,8 +100,11 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int = 100, user_col: str
     # Two scalar counts size the block grid; nothing else reaches the driver.
     n_users, n_items = u.count(), i.count()
     n_item_blocks = max(1, math.ceil(n_items / item_block_rows))
+    # Enough user blocks to fit memory, and enough block pairs to occupy every core, but
+    # never blocks so small that items are replicated for a handful of users each.
+    cores = max(1, spark.sparkContext.defaultParallelism)
     n_user_blocks = max(1, math.ceil(n_users / user_block_rows),
-                        math.ceil(default_parallelism(spark) / n_item_blocks))
+                        min(math.ceil(cores / n_item_blocks), math.ceil(n_users / min_user_block)))
     u_rep = u.select("user", "features",
                      F.pmod(F.xxhash64("user"), F.lit(n_user_blocks)).alias("ub"),
                      F.explode(F.sequence(F.lit(0), F.lit(n_item_blocks - 1))).alias("ib"))
