@@ -2,7 +2,8 @@
 
 Runs one job over the tables in DIR. With ``--out`` the result is written as Parquet
 (an existing output is refused, never replaced); split jobs write one table per
-side under ``OUT/train`` and ``OUT/validation``. Row counts of the inputs read and of every
+side under ``OUT/train`` and ``OUT/validation``; clean_listens writes ``OUT/clean`` and
+``OUT/quarantine`` and reports rows per outcome. Row counts of the inputs read and of every
 written table are printed, so each preparation step reports its before and after.
 Without ``--out`` the first rows are shown.
 """
@@ -36,7 +37,13 @@ def main(argv=None) -> None:
     else:
         mode = "errorifexists"
         flag = SPLIT_OUTPUTS.get(args.job)
-        if flag:
+        if args.job == "clean_listens":
+            from encore.plans.profile import write_clean_listens
+            counts = write_clean_listens(spark, table_path(args.data_dir, "listens"),
+                                         f"{args.out.rstrip('/')}/clean",
+                                         f"{args.out.rstrip('/')}/quarantine", mode)
+            report["rows_per_outcome"] = {r["outcome"]: r["n_rows"] for r in counts.collect()}
+        elif flag:
             labelled = checkpoint(result)
             for side, keep in (("train", True), ("validation", False)):
                 path = f"{args.out.rstrip('/')}/{side}"

@@ -18,3 +18,14 @@ def test_runner_writes_tables_and_refuses_existing_outputs(spark, small_dir, scr
     report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert report["train_rows"] + report["validation_rows"] == spark.read.parquet(
         os.path.join(small_dir, "listens.parquet")).where("user_id IS NOT NULL").count()
+
+
+def test_runner_writes_clean_table_and_quarantine(spark, small_dir, scratch, capsys):
+    out = os.path.join(scratch, "cleaned")
+    main(["clean_listens", "--data-dir", small_dir, "--out", out])
+    report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    counts = report["rows_per_outcome"]
+    assert spark.read.parquet(os.path.join(out, "clean")).count() == counts["clean"]
+    rejected = sum(v for k, v in counts.items() if k not in ("clean", "repeat"))
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == rejected
+    assert sum(counts.values()) == report["listens_rows"]
