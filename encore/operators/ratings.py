@@ -20,16 +20,26 @@ MSID = "recording_msid"
 ITEM = "reindex_int"
 
 
+def msid_counts(listens: DataFrame, extra: tuple = ()) -> DataFrame:
+    """(user_id, msid, *extra, _n): listens per user and msid (non-null keys), the compact
+    form every rating and label computation starts from."""
+    return (listens.where(F.col(USER).isNotNull() & F.col(MSID).isNotNull())
+            .groupBy(USER, MSID, *extra).agg(F.count(F.lit(1)).alias("_n")))
+
+
+def resolve_counts(per_msid: DataFrame, index: DataFrame, item: str = ITEM) -> DataFrame:
+    """(user_id, item, num_listens) from ``msid_counts`` rows resolved by the index."""
+    resolved = per_msid.join(index.select(MSID, item), MSID, "inner")
+    return resolved.groupBy(USER, item).agg(F.sum("_n").cast("long").alias("num_listens"))
+
+
 def resolved_pair_counts(listens: DataFrame, index: DataFrame, item: str = ITEM) -> DataFrame:
     """(user_id, item, num_listens) over listens with a non-null user resolved by the index.
 
     Equivalent to joining every listen to the index and counting rows per pair: a
     repeated catalogue key counts the listen once per catalogue row.
     """
-    per_msid = (listens.where(F.col(USER).isNotNull() & F.col(MSID).isNotNull())
-                .groupBy(USER, MSID).agg(F.count(F.lit(1)).alias("_n")))
-    resolved = per_msid.join(index.select(MSID, item), MSID, "inner")
-    return resolved.groupBy(USER, item).agg(F.sum("_n").cast("long").alias("num_listens"))
+    return resolve_counts(msid_counts(listens), index, item)
 
 
 def _with_user_stats(pairs: DataFrame) -> DataFrame:

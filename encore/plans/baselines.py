@@ -293,14 +293,17 @@ def tune_then_test_popularity(spark: SparkSession, data_dir: str, seed: int = 42
     side; test_map is the full train-to-test MAP, kept only on the chosen beta's row. Both
     sweeps run over the whole grid in one plan.
     """
+    from encore.operators.ratings import msid_counts, ratings_from_pairs, resolve_counts
     from encore.operators.splits import split_per_user
     index = inputs.training_index(spark, data_dir)
     train_log = inputs.listens(spark, data_dir)
-    split = checkpoint(split_per_user(train_log, 0.8, seed))
-    fit_side = split.where(F.col("is_train")).drop("is_train")
-    val_side = split.where(~F.col("is_train")).drop("is_train")
-    val = popularity_grid_metrics(build_ratings(fit_side, index),
-                                  heldout_label_pairs(val_side, index), POPULARITY_GRID)
+    # Both sides are only ever used as (user, msid) counts: aggregate the split once by
+    # side and keep that compact table, not the split rows.
+    sides = checkpoint(msid_counts(split_per_user(train_log, 0.8, seed), ("is_train",)))
+    fit_side = resolve_counts(sides.where(F.col("is_train")), index)
+    val_side = resolve_counts(sides.where(~F.col("is_train")), index)
+    val = popularity_grid_metrics(ratings_from_pairs(fit_side), val_side.select(USER, ITEM),
+                                  POPULARITY_GRID)
     test = popularity_grid_metrics(build_ratings(train_log, index),
                                    heldout_label_pairs(inputs.listens_test(spark, data_dir), index),
                                    POPULARITY_GRID)
