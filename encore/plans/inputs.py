@@ -11,26 +11,32 @@ from encore.sources import (read_listens, read_track_factors, read_tracks,
 
 
 def listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training listen log."""
     return read_listens(spark, table_path(data_dir, "listens"))
 
 
 def listens_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out listen log (a later period)."""
     return read_listens(spark, table_path(data_dir, "listens_test"))
 
 
 def tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training catalogue snapshot."""
     return read_tracks(spark, table_path(data_dir, "tracks"))
 
 
 def tracks_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later catalogue snapshot."""
     return read_tracks(spark, table_path(data_dir, "tracks_test"))
 
 
 def user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved user factors of a recommendation model."""
     return read_user_factors(spark, table_path(data_dir, "user_factors"))
 
 
 def track_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved track factors of the same model, keyed by canonical track id."""
     return read_track_factors(spark, table_path(data_dir, "track_factors"))
 
 
