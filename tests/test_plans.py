@@ -55,3 +55,24 @@ def test_hot_listener_list_is_the_only_split_broadcast(spark, small_dir):
     from encore.plans import splits
     text = _formatted(splits.split_listens_per_user(spark, small_dir))
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def _listen_scans(text: str) -> int:
+    return sum(1 for line in text.splitlines()
+               if line.startswith("Location:") and line.rstrip().endswith("/listens.parquet]"))
+
+
+def test_ratings_read_the_log_once(spark, small_dir):
+    assert _listen_scans(_formatted(ratings.build_ratings(spark, small_dir))) == 1
+    assert _listen_scans(_formatted(ratings.user_item_counts(spark, small_dir))) == 1
+
+
+def test_sweeps_prune_top_k_inside_tasks(spark, small_dir):
+    text = _formatted(baselines.tune_popularity(spark, small_dir))
+    assert "WindowGroupLimit" in text
+
+
+def test_factor_scoring_merges_local_top_k(spark, small_dir):
+    from encore.plans import factors
+    text = _formatted(factors.recommend_from_factors(spark, small_dir))
+    assert "FlatMapCoGroupsInPandas" in text and "WindowGroupLimit" in text
