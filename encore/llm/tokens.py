@@ -2,8 +2,7 @@
 
 Byte-level BPE first cuts a text into pieces, and a cut always falls before a single white
 space character between two other characters. Pieces between such cuts repeat a lot, so
-each distinct piece of a batch is tokenized once and its ids are copied to every place it
-occurs. The ids equal those of tokenizing each text by itself.
+a worker tokenizes each distinct piece once and copies its ids to every place it occurs. The ids equal those of tokenizing each text by itself.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ import numpy as np
 from encore.llm.text import BYTES_AS_WRITTEN, IS_SPACE, Chunk, _hash_ranges
 
 _JOIN = 500  # distinct pieces handed to the tokenizer as one text
+_KNOWN = 2_000_000  # pieces a worker remembers (about 100 MB); then it starts again
 
 # Neighbours that may belong to a white space character outside ASCII (or are control
 # characters); no cut is made next to them, which is always safe.
@@ -28,16 +28,41 @@ class TokenRuns(NamedTuple):
     offsets: np.ndarray  # where each text's ids begin, and the end
 
 
+class KnownPieces:
+    """Ids of the pieces a worker has met, found by the pieces' hashes."""
+
+    def __init__(self):
+        self.hashes = np.zeros(0, np.uint64)  # ascending
+        self.first = self.count = np.zeros(0, np.int64)  # where a piece's ids lie in ``ids``
+        self.ids = np.zeros(0, np.uint32)
+
+    def unknown(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of some ascending hashes are new."""
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = at < len(self.hashes)
+        new[inside] = self.hashes[at[inside]] != hashes[inside]
+        return new
+
+    def add(self, hashes: np.ndarray, first: np.ndarray, count: np.ndarray, ids: np.ndarray) -> None:
+        """Remember new pieces, in ascending order of hash, with their runs of ``ids``."""
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.first = np.insert(self.first, at, first + len(self.ids))
+        self.count = np.insert(self.count, at, count)
+        self.ids = np.concatenate([self.ids, ids])
+
+
 @lru_cache(maxsize=2)
 def load(path: str):
-    """(tokenizer, bytes per token id) of a byte-level BPE file, once per worker."""
+    """(tokenizer, bytes per token id, known pieces) of a byte-level BPE file, per worker."""
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
     vocabulary = tokenizer.get_vocab(with_added_tokens=True)
     widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
     for token, number in vocabulary.items():
         widths[number] = len(token)  # byte-level tokens spell each byte as one character
-    return tokenizer, widths
+    return tokenizer, widths, KnownPieces()
 
 
 def _cuts(chunk: Chunk) -> np.ndarray:
@@ -67,17 +92,23 @@ def _gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nda
 
 def encode(chunk: Chunk, path: str) -> TokenRuns:
     """Ids of every text of the chunk, without special tokens."""
-    tokenizer, widths = load(path)
-    filled = np.flatnonzero(np.diff(chunk.offsets))
-    heads = chunk.offsets[filled]
-    starts = np.union1d(heads, _cuts(chunk)).astype(np.int64)
-    if not len(starts):
+    tokenizer, widths, known = load(path)
+    if not len(chunk.data):
         return TokenRuns(np.zeros(0, np.uint32), np.zeros(len(chunk.offsets), np.int64))
+    edge = np.zeros(len(chunk.data) + 1, bool)
+    edge[chunk.offsets] = True
+    begins = edge.copy()
+    begins[_cuts(chunk)] = True
+    starts = np.flatnonzero(begins[:-1])
     ends = np.append(starts[1:], len(chunk.data))
     # A text's first and last piece may begin or end with anything: tokenized on their own.
-    alone = np.isin(starts, heads) | np.isin(ends, chunk.offsets)
+    alone = edge[starts] | edge[ends]
     hashes = _hash_ranges(chunk.data, starts, ends, BYTES_AS_WRITTEN) ^ alone.astype(np.uint64)
-    _, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
+    distinct, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
+    if len(known.hashes) > _KNOWN:
+        known.__init__()
+    new = np.flatnonzero(known.unknown(distinct))
+    sample = sample[new]
     raw = chunk.data.tobytes()
     inner = np.flatnonzero(~alone[sample])
     outer = np.flatnonzero(alone[sample])
@@ -90,13 +121,13 @@ def encode(chunk: Chunk, path: str) -> TokenRuns:
     # Token widths add up to the pieces' byte lengths, which gives each piece's first token.
     order = np.concatenate([inner, outer])
     size = (ends - starts)[sample[order]]
-    token_ends = np.cumsum(widths[flat])
-    piece_ends = np.searchsorted(token_ends, np.cumsum(size)) + 1
-    first = np.empty(len(order), np.int64)
-    count = np.empty(len(order), np.int64)
-    first[order] = np.concatenate([[0], piece_ends[:-1]])
+    piece_ends = np.searchsorted(np.cumsum(widths[flat]), np.cumsum(size)) + 1
+    first, count = np.empty((2, len(order)), np.int64)
+    first[order] = np.concatenate([[0], piece_ends])[:-1]
     count[order] = np.diff(piece_ends, prepend=0)
-    lengths = count[which]
+    known.add(distinct[new], first, count, flat)
+    at = np.searchsorted(known.hashes, distinct)[which]
+    lengths = known.count[at]
     total = np.concatenate([[0], np.cumsum(lengths)])
-    return TokenRuns(_gather(flat, first[which], lengths),
+    return TokenRuns(_gather(known.ids, known.first[at], lengths),
                      total[np.searchsorted(starts, chunk.offsets)])
