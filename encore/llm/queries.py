@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import mixing, packing, sharding
+from encore.llm import mixing, packing, perplexity, sharding, toxicity
 from encore.sources import table_path
 
 
@@ -33,3 +33,19 @@ def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> D
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents repeated or dropped towards damped source shares, in random order."""
     return mixing.mix_sources(_documents(spark, data_dir))
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text figures of every document and whether the quality rules keep it."""
+    return perplexity.judge_documents(_documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model of the labelled documents outside the
+    held-out fifth."""
+    docs = _documents(spark, data_dir)
+    model = toxicity.fit(docs, spark.read.parquet(table_path(data_dir, "labels")))
+    return toxicity.score_toxicity(docs, model, keep=["doc_id"]).select(
+        "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"),
+        F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+        "toxic_spans")

@@ -66,9 +66,10 @@ class Chunk(NamedTuple):
     offsets: np.ndarray
     data: np.ndarray
 
-    def per_text(self, flags: np.ndarray) -> np.ndarray:
-        """Sum of a per-byte array within each text."""
-        total = np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """Sum of a per-byte array (flags count as 1) within each text."""
+        kind = np.float64 if values.dtype.kind == "f" else np.int64
+        total = np.concatenate([[0], np.cumsum(values, dtype=kind)])
         return total[self.offsets[1:]] - total[self.offsets[:-1]]
 
 
@@ -113,10 +114,11 @@ def _hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return mix((total[ends] - total[starts]) * down[starts] + length)
 
 
-def words(chunk: Chunk, fold_case: bool = False) -> Spans:
-    """Maximal runs of bytes that are not ASCII white space, within each text."""
+def words(chunk: Chunk, fold_case: bool = False, between: np.ndarray = IS_SPACE) -> Spans:
+    """Maximal runs of bytes within each text that are not ``between`` words (by default
+    ASCII white space)."""
     inside = np.zeros(len(chunk.data) + 1, bool)
-    inside[:-1] = ~IS_SPACE[chunk.data]
+    inside[:-1] = ~between[chunk.data]
     edge = np.zeros(len(chunk.data) + 1, bool)
     edge[chunk.offsets] = True
     before = np.concatenate([[False], inside[:-1]])
