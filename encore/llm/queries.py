@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import mixing, packing, perplexity, sharding, toxicity
+from encore.llm import lines, mixing, packing, perplexity, sharding, toxicity
 from encore.sources import table_path
 
 
@@ -49,3 +49,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"),
         F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
         "toxic_spans")
+
+
+def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages that an earlier document has too."""
+    return lines.drop_shared_lines(_documents(spark, data_dir))

@@ -144,6 +144,14 @@ def lines(chunk: Chunk) -> Spans:
     return Spans(starts, ends, hashes, np.concatenate([[0], np.cumsum(per_text)]))
 
 
+def hash_runs(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of hashes[i:ends[i]] for every i."""
+    up, down = _Powers.of(len(hashes) + 1)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[:-1], dtype=np.uint64)])
+    starts = np.arange(len(hashes))
+    return mix((total[ends] - total[starts]) * down[:-1] + (ends - starts).astype(np.uint64))
+
+
 def ngrams(spans: Spans, n: int) -> tuple[np.ndarray, np.ndarray]:
     """(hash, index of the first span) of every run of ``n`` spans within one text."""
     count = len(spans.hashes) - n + 1

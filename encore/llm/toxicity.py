@@ -27,7 +27,7 @@ MAX_DOCS = 3000      # labelled documents per class that the model learns from
 MAX_CHARS = 20_000   # characters of each of them
 STARTS = (3, 4, 5)   # bytes of a word's beginnings
 MIN_ODDS = 20.0      # how much more often toxic documents hold a telling word
-MIN_VARIETY = 0.3    # different words before and after a telling one, per document that holds it
+MIN_VARIETY = 0.5    # different words before and after a telling one, per document that holds it
 NEAR = 4             # words learned from around one with a telling feature; the rest are alike
 STEPS, RATE, DECAY = 60, 1.0, 1e-4
 
