@@ -111,47 +111,67 @@ def _text_starts(found: Spans) -> np.ndarray:
     return starts[:-1]
 
 
+def _telling(column: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Features that toxic texts hold far more often than clean ones, ascending, and the number
+    of toxic texts with each."""
+    seen, owners = [], []
+    for chunk in chunks(column):
+        found, marks = features(chunk)
+        mark, owner = marks.ravel(), np.repeat(found.text_index() + chunk.first, marks.shape[1])
+        order = np.lexsort((mark, owner))
+        mark, owner = mark[order], owner[order]
+        new = np.append(True, (mark[1:] != mark[:-1]) | (owner[1:] != owner[:-1]))[:len(mark)]
+        seen.append(mark[new])
+        owners.append(toxic[owner[new]])
+    seen, owners = np.concatenate(seen), np.concatenate(owners)
+    order = np.argsort(seen)
+    seen, owners = seen[order], owners[order]
+    first = np.flatnonzero(np.append(True, seen[1:] != seen[:-1])[:len(seen)])
+    if not len(first):
+        return seen, first
+    names, texts, bad = seen[first], np.diff(np.append(first, len(seen))), np.add.reduceat(owners.astype(int), first)
+    odds = ((bad + 0.5) / toxic.sum()) / ((texts - bad + 0.5) / (~toxic).sum())
+    # Of so many features some fall on toxic texts by chance; these must be beyond that.
+    chance = bad * np.log(len(toxic) / toxic.sum())
+    telling = (chance >= np.log(len(names)) + 2) & (odds >= MIN_ODDS) & (names != 0)
+    return names[telling], bad[telling]
+
+
 def learn(texts: list[str | None], toxic: np.ndarray) -> Tagger:
     """Fit the tagger to whole-text labels (1: toxic)."""
-    marks, owner, starts, base = [], [], [], 0
-    for chunk in chunks(pa.array(texts, pa.string())):
-        found, columns = features(chunk)
-        marks.append(columns)
-        owner.append(found.text_index() + base)
-        starts.append(_text_starts(found))
-        base += len(chunk.offsets) - 1
     pairs, first = np.log([[0.99, 0.01], [0.5, 0.5]]), np.log([0.99, 0.01])
     empty = Tagger(np.zeros(0, np.uint64), np.zeros(0), -2.0, pairs, first)
-    toxic = np.asarray(toxic) == 1
-    if not marks or not toxic.any() or toxic.all():
+    toxic, column = np.asarray(toxic) == 1, pa.array(texts, pa.string())
+    if not toxic.any() or toxic.all():
         return empty
-    marks, owner, starts = map(np.concatenate, (marks, owner, starts))
-    # Documents of each class that hold a feature.
-    names, at = np.unique(marks, return_inverse=True)
-    at = at.reshape(marks.shape)
-    seen = np.unique((at.astype(np.int64) * len(texts) + owner[:, None]).ravel())
-    feature, doc = np.divmod(seen, len(texts))
-    bad = np.bincount(feature[toxic[doc]], minlength=len(names))
-    good = np.bincount(feature[~toxic[doc]], minlength=len(names))
-    odds = ((bad + 0.5) / toxic.sum()) / ((good + 0.5) / (~toxic).sum())
-    # Of so many features some fall on toxic documents by chance; these must be beyond that.
-    chance = bad * np.log(len(texts) / toxic.sum())
-    telling = (chance >= np.log(len(names)) + 2) & (odds >= MIN_ODDS) & (names != 0)
-    places, columns = np.nonzero(telling[at])
-    names_here = at[places, columns]
-    for beside in (np.append(np.uint64(0), marks[:-1, -1]), np.append(marks[1:, -1], np.uint64(0))):
-        _, one = np.unique(beside[places] ^ names[names_here] * np.uint64(3), return_index=True)
-        telling &= np.bincount(names_here[one], minlength=len(names)) >= MIN_VARIETY * bad
-    truth = telling[at].any(1) & toxic[owner]
-    used = np.flatnonzero(telling)
-    if not len(used):
+    names, bad = _telling(column, toxic)
+    if not len(names):
+        return empty
+    model = empty._replace(hashes=names, weights=np.zeros(len(names)))
+    parts = []
+    for chunk in chunks(column):
+        found, marks = features(chunk)
+        if not len(marks):
+            continue
+        known, owner = model.known(marks), found.text_index() + chunk.first
+        near = np.flatnonzero(np.convolve((known >= 0).any(1), np.ones(2 * NEAR + 1), "full")[NEAR:-NEAR] > 0)
+        breaks = np.append(True, (np.diff(near) > 1) | (np.diff(owner[near]) > 0))[:len(near)]
+        word = np.concatenate([np.zeros(1, np.uint64), marks[:, -1], np.zeros(1, np.uint64)])
+        parts.append((known[near], owner[near], breaks, word[near], word[near + 2]))
+    known, owner, starts, before, after = map(np.concatenate, zip(*parts))
+    places, columns = np.nonzero(known >= 0)
+    slots = known[places, columns]
+    used = np.ones(len(names) + 1, bool)
+    for beside in (before, after):
+        _, one = np.unique(beside[places] ^ names[slots] * np.uint64(3), return_index=True)
+        used[:-1] &= np.bincount(slots[one], minlength=len(names)) >= MIN_VARIETY * bad
+    used[-1] = False
+    if not used.any():
         return empty
-    reach = np.convolve(telling[at].any(1), np.ones(2 * NEAR + 1), "same") > 0
-    marks, owner, truth, starts = marks[reach], owner[reach], truth[reach], starts[reach]
-    places = np.flatnonzero(reach)
-    starts = starts | np.append(True, (np.diff(places) > 1) | (np.diff(owner) > 0))
+    known = np.where(used, np.cumsum(used) - 1, -1)[known]
+    used = np.flatnonzero(used)
     model = empty._replace(hashes=names[used], weights=np.zeros(len(used)))
-    known = model.known(marks)
+    truth = (known >= 0).any(1) & toxic[owner]
     places, columns = np.nonzero(known >= 0)
     slots = known[places, columns]
     follows = np.flatnonzero(~starts)
