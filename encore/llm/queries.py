@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import lines, mixing, packing, perplexity, sharding, toxicity
+from encore.llm import jaccard, lines, mixing, packing, perplexity, sharding, toxicity
 from encore.sources import table_path
 
 
@@ -54,3 +54,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the passages that an earlier document has too."""
     return lines.drop_shared_lines(_documents(spark, data_dir))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.9 of their three-word n-grams."""
+    return jaccard.link_similar(_documents(spark, data_dir), n=3, percent=90).select(
+        "doc_id", "n_shingles", "component_id")
