@@ -180,16 +180,22 @@ def similar_sets(docs: DataFrame, sets: DataFrame, n: int, limit: Threshold) ->
     """(node, root) of all sets that have a similar one."""
     groups = components(_meetings(sets, limit))
     members = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
-    blocks = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    # Similar sets lie in the same or in neighbouring bands of size; each band meets the next.
+    width = -math.log(limit.percent / 100) * 1.0001 if limit.percent < 100 else 1.0
+    band = F.floor(F.log("size") / F.lit(width)).cast("int")
+    banded = (members.join(sets.select(F.col("set").alias("node"), "size", "first.key"), "node")
+              .withColumn("band", F.explode(F.array(band - 1, band))))
+    blocks = banded.groupBy("root", "band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    blocks = blocks.select("root", "band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     # A large group is cut into blocks, and every two blocks meet in one task.
-    placed = (members.join(blocks, "root").withColumn("mine", mine)
+    placed = (banded.join(blocks, ["root", "band"]).withColumn("mine", mine)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("root", F.col("node").alias("set"), F.least("mine", "other").alias("low"),
+              .select("root", "band", "key", F.col("node").alias("set"), F.least("mine", "other").alias("low"),
                       F.greatest("mine", "other").alias("high")))
-    texts = (placed.join(sets.select("set", "first.key"), "set")
-             .join(docs.select(_key(), "text"), "key").dropDuplicates(["set", "low", "high"]))
-    found = texts.groupBy("root", "low", "high").applyInPandas(_verify(n, limit.percent), "a long, b long")
+    place = ["root", "band", "low", "high"]
+    texts = placed.join(docs.select(_key(), "text"), "key").dropDuplicates(["set", *place])
+    found = texts.groupBy(*place).applyInPandas(_verify(n, limit.percent), "a long, b long")
     return components(found)
 
 
@@ -214,3 +220,13 @@ def link_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     return (rows.join(least, "root", "left")
             .select("doc_id", "key", F.col("size").alias("n_shingles"),
                     F.coalesce("least", "doc_id").alias("component_id")))
+
+
+def drop_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group that ``link_similar`` finds: the one with the
+    lowest doc_id. Rows that repeat its id are dropped too if they belong to the group; texts
+    without words and rows without an id all stay."""
+    linked = link_similar(docs, n, percent)
+    others = linked.where("n_shingles > 0 and doc_id > component_id").select(F.col("key").alias("_key")).distinct()
+    single = docs.withColumn("_key", _key()).join(others, "_key", "left_anti")
+    return single.drop("_key")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import jaccard, lines, mixing, packing, perplexity, sharding, toxicity
+from encore.llm import embeddings, jaccard, lines, mixing, packing, perplexity, sharding, toxicity
 from encore.sources import table_path
 
 
@@ -60,3 +60,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.9 of their three-word n-grams."""
     return jaccard.link_similar(_documents(spark, data_dir), n=3, percent=90).select(
         "doc_id", "n_shingles", "component_id")
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-equal vectors of one label, linked by a cosine of 0.93."""
+    return embeddings.link_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
