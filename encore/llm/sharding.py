@@ -26,9 +26,10 @@ SLOTS = 1 << 16
 def ring_points(df: DataFrame, shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
     """(slot, shard) of every virtual node in clockwise order; of several in a slot the
     one with the lowest shard counts."""
+    shard, copy = F.col("id") % shards, F.floor(F.col("id") / shards)
     nodes = (df.sparkSession.range(shards * virtual_nodes)
-             .select((F.col("id") % shards).alias("shard"),
-                     F.pmod(F.xxhash64(F.lit("node"), "id"), F.lit(SLOTS)).alias("slot")))
+             .select(shard.alias("shard"),  # a shard's points do not depend on the number of shards
+                     F.pmod(F.xxhash64(F.lit("node"), shard, copy), F.lit(SLOTS)).alias("slot")))
     rows = nodes.groupBy("slot").agg(F.min("shard").alias("shard")).collect()
     return sorted((r.slot, r.shard) for r in rows)
 

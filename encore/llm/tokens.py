@@ -15,7 +15,7 @@ import numpy as np
 from encore.llm.text import BYTES_AS_WRITTEN, IS_SPACE, Chunk, _hash_ranges
 
 _JOIN = 500  # distinct pieces handed to the tokenizer as one text
-_KNOWN = 2_000_000  # pieces a worker remembers (about 100 MB); then it starts again
+_KNOWN = 500_000  # pieces a worker remembers (about 30 MB); then it starts again
 
 # Neighbours that may belong to a white space character outside ASCII (or are control
 # characters); no cut is made next to them, which is always safe.
