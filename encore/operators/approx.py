@@ -4,23 +4,18 @@
   (``hll_sketch_agg``), combined across tasks like any partial aggregate;
 * distinct users and msids of a log: the same HyperLogLog sketches, one per column;
 * quantiles of per-msid counts: ``percentile_approx`` (a mergeable quantile summary);
-* heavy hitters: exact counts over a seeded Bernoulli sample whose rate is chosen from
-  the row count so that each estimate is within ``eps * N`` of the truth with a wide
-  margin; the rate is 1 (exact) whenever the log is small enough.
+* heavy hitters: a frequency sketch (``approx_top_k``) over all listens.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions import seeded_uniform
-from encore.operators.profile import LISTEN_COLUMNS, ranked_top
+from encore.operators.profile import ranked_top
 
 USER = "user_id"
 MSID = "recording_msid"
-SAMPLE_SEED = 7
 
 
 def approx_item_listeners(listens: DataFrame, lg_config_k: int = 16) -> DataFrame:
@@ -33,8 +28,7 @@ def approx_item_listeners(listens: DataFrame, lg_config_k: int = 16) -> DataFram
     return (listens.where(F.col(MSID).isNotNull()).groupBy(MSID)
             .agg(F.count(USER).alias("num_listens"), est.alias("_est"))
             .select(MSID, "num_listens",
-                    F.when(F.col("_est") < 1000, F.round("_est", 0)).otherwise(F.col("_est"))
-                    .alias("approx_listeners")))
+                    F.round("_est", 0).alias("approx_listeners")))
 
 
 def approx_listen_profile(listens: DataFrame, lg_config_k: int = 16) -> DataFrame:
@@ -60,25 +54,17 @@ def approx_item_count_quantiles(listens: DataFrame, quantiles=(0.5, 0.9, 0.99, 0
                          ).select(F.col("quantile").cast("double"), F.col("value").cast("long"))
 
 
-def heavy_hitter_rate(n_rows: int, eps: float, z: float = 5.0) -> float:
-    """Sampling rate giving each count estimate a standard error of at most eps*N/z."""
-    if n_rows <= 0:
-        return 1.0
-    return min(1.0, (z / eps) ** 2 / n_rows)
-
-
-def approx_top_items(listens: DataFrame, k: int = 100, eps: float = 0.001,
-                     seed: int = SAMPLE_SEED) -> DataFrame:
-    """rank, msid, est_listens of the k most-played msids, estimated from a sample.
+def approx_top_items(listens: DataFrame, k: int = 100, eps: float = 0.001) -> DataFrame:
+    """rank, msid, est_listens of the k most-played msids, estimated by a frequency sketch.
 
-    The sample keeps each listen with probability p (seeded hash, so reruns agree) and
-    scales counts by 1/p. With p from ``heavy_hitter_rate`` the standard error of every
-    estimate is at most eps*N/5. The row count N is the only value read on the driver.
+    The sketch reads every listen and merges across tasks. It tracks enough msids to keep
+    each estimate within eps*N of the true count. More than k are asked for, so that equal
+    estimates are ranked by msid.
     """
+    tracked = min(1_000_000, max(20 * k, int(10 / eps)))
     keyed = listens.where(F.col(USER).isNotNull() & F.col(MSID).isNotNull())
-    rate = heavy_hitter_rate(keyed.count(), eps)
-    sample = keyed if rate >= 1.0 else keyed.where(
-        seeded_uniform(seed, *LISTEN_COLUMNS) < F.lit(rate))
-    counts = sample.groupBy(MSID).agg((F.count(F.lit(1)) / F.lit(rate)).alias("est_listens"))
+    top = keyed.agg(F.expr(f"approx_top_k({MSID}, {10 * k}, {tracked})").alias("top"))
+    counts = top.select(F.inline("top")).select(
+        F.col("item").alias(MSID), F.col("count").cast("double").alias("est_listens"))
     return ranked_top(counts, [F.col("est_listens").desc(), F.col(MSID).asc()], k,
                       [F.col(MSID), F.col("est_listens")])

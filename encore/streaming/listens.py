@@ -171,8 +171,8 @@ def top_tracks_stream(spark: SparkSession, source: str, out_root: str, k: int =
     changed msids, and each batch costs the changed msids plus k rows.
     """
     stream = listen_stream(spark, source, max_files_per_trigger)
-    counts = (stream.where(F.col(USER).isNotNull() & F.col(MSID).isNotNull())
-              .groupBy(MSID).agg(F.count(F.lit(1)).alias("num_listens")))
+    counts = (stream.where(F.col(MSID).isNotNull())
+              .groupBy(MSID).agg(F.count(USER).alias("num_listens")))
     root = f"{out_root}/top"
 
     def top(batch: DataFrame, batch_id: int) -> DataFrame:
