@@ -10,9 +10,9 @@ some among the first ones (the prefix), and one more for each place the prefix i
 * Rare n-grams are indexed alone. Frequent ones are indexed as pairs, since a prefix extended
   by one place guarantees two in common.
 
-Documents that meet in the index form candidate groups. Each is verified exactly, in blocks,
-with matrix products that count common n-grams; only links that hold a component together
-leave a block.
+All documents of an index entry meet its first one, and those that meet the same document form
+a candidate group. Each group is verified exactly, in blocks, with matrix products that count
+common n-grams; only links that hold a component together leave a block.
 """
 
 from __future__ import annotations
@@ -111,8 +111,7 @@ def _outlines(docs: DataFrame, n: int, limit: Threshold) -> DataFrame:
 
 
 def _meetings(sets: DataFrame, limit: Threshold) -> DataFrame:
-    """Links (a, b) between sets that share an entry of the index. All sets of an entry are
-    linked to its smallest, which keeps them in one candidate group."""
+    """Pairs (a, b) of sets that share an entry of the index, where b is the smallest of it."""
     tokens = sets.select("set", F.explode("prefix").alias("token"))
     repeated = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     rarest = F.array_sort(F.collect_list(F.struct("df", "token")))
@@ -178,24 +177,32 @@ def _verify(n: int, percent: int):
 
 def similar_sets(docs: DataFrame, sets: DataFrame, n: int, limit: Threshold) -> DataFrame:
     """(node, root) of all sets that have a similar one."""
-    groups = components(_meetings(sets, limit))
-    members = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
-    # Similar sets lie in the same or in neighbouring bands of size; each band meets the next.
+    # Sets that share an entry all meet its smallest set, so they meet in the group of that set.
+    meetings = checkpoint(_meetings(sets, limit))
+    groups = meetings.toDF("node", "root").unionByName(
+        meetings.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+    crowded = groups.groupBy("root").agg((F.count(F.lit(1)) > BLOCK).alias("crowded"))
+    # Similar sets lie in the same or in neighbouring bands of size. In a group of more than one
+    # block, each band meets only the next.
     width = -math.log(limit.percent / 100) * 1.0001 if limit.percent < 100 else 1.0
     band = F.floor(F.log("size") / F.lit(width)).cast("int")
-    banded = (members.join(sets.select(F.col("set").alias("node"), "size", "first.key"), "node")
-              .withColumn("band", F.explode(F.array(band - 1, band))))
+    banded = (groups.join(crowded, "root").join(sets.select(F.col("set").alias("node"), "size", "first.key"), "node")
+              .withColumn("band", F.explode(F.when(F.col("crowded"), F.array(band - 1, band)).otherwise(
+                  F.array(F.lit(0))))))
     blocks = banded.groupBy("root", "band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     blocks = blocks.select("root", "band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    # A large group is cut into blocks, and every two blocks meet in one task.
-    placed = (banded.join(blocks, ["root", "band"]).withColumn("mine", mine)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("root", "band", "key", F.col("node").alias("set"), F.least("mine", "other").alias("low"),
-                      F.greatest("mine", "other").alias("high")))
-    place = ["root", "band", "low", "high"]
-    texts = placed.join(docs.select(_key(), "text"), "key").dropDuplicates(["set", *place])
-    found = texts.groupBy(*place).applyInPandas(_verify(n, limit.percent), "a long, b long")
+    # A large band is cut into blocks, and every two blocks meet in one task.
+    placed = checkpoint(
+        banded.join(blocks, ["root", "band"]).withColumn("mine", mine)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("root", "band", "key", F.col("node").alias("set"), F.least("mine", "other").alias("low"),
+                F.greatest("mine", "other").alias("high")))
+    # Repeated rows share a key; one of them is enough.
+    texts = (docs.select(_key(), "text").join(placed.select("key").distinct(), "key", "left_semi")
+             .dropDuplicates(["key"]))
+    found = (placed.join(texts, "key").groupBy("root", "band", "low", "high")
+             .applyInPandas(_verify(n, limit.percent), "a long, b long"))
     return components(found)
 
 
