@@ -85,8 +85,8 @@ def _key() -> Column:
 
 
 def _outlines(docs: DataFrame, n: int, limit: Threshold) -> DataFrame:
-    """Per row: key, doc_id, set (a hash that names its set; null if empty), size, how many of
-    the rarest n-grams to index (take), and the first prefix."""
+    """Per row: key, doc_id, set (a hash that names its set; null if empty), size, the first
+    prefix, and how many more n-grams it has than are indexed (excess)."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in T.chunks(batch.column(2)):
@@ -102,22 +102,24 @@ def _outlines(docs: DataFrame, n: int, limit: Threshold) -> DataFrame:
                 rows = batch.slice(chunk.first, len(size))
                 yield pa.record_batch(
                     [rows.column(0), rows.column(1), pa.array(name, mask=size == 0), pa.array(size, pa.int64()),
-                     pa.array(limit.second_prefix(np.maximum(size, 1)), pa.int64()), lists],
-                    names=["key", "doc_id", "set", "size", "take", "prefix"])
+                     pa.array(prefix - limit.second_prefix(np.maximum(size, 1)), pa.int64()), lists],
+                    names=["key", "doc_id", "set", "size", "excess", "prefix"])
 
     return docs.select(_key(), "doc_id", "text").mapInArrow(
         build, f"key long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, set long, size long, "
-               "take long, prefix array<long>")
+               "excess long, prefix array<long>")
 
 
 def _meetings(sets: DataFrame, limit: Threshold) -> DataFrame:
     """Pairs (a, b) of sets that share an entry of the index, where b is the smallest of it."""
-    tokens = sets.select("set", F.explode("prefix").alias("token"))
-    repeated = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
+    # Counting and joining read the same shuffle.
+    tokens = sets.select("set", F.explode("prefix").alias("token")).repartition("token")
+    repeated = (tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"), F.min("set").alias("a"), F.max("set").alias("b"))
+                .where("a < b").select("token", "df"))
     rarest = F.array_sort(F.collect_list(F.struct("df", "token")))
     found = tokens.join(repeated, "token").groupBy("set").agg(rarest.alias("shared"))
     # N-grams of one document come first in the order; they use up places without matching.
-    room = F.col("take") - (F.size("prefix") - F.size("shared"))
+    room = F.size("shared") - F.col("excess")
     known = (found.join(sets, "set").where(room > 0)
              .select("set", "size", F.slice("shared", F.lit(1), room.cast("int")).alias("shared")))
     smallest = F.ceil(F.col("size") * limit.percent / 100)
@@ -218,7 +220,7 @@ def link_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     limit = Threshold(percent)
     outlines = checkpoint(_outlines(docs, n, limit))
     sets = outlines.where("set is not null").groupBy("set").agg(
-        F.first("size").alias("size"), F.first("take").alias("take"), F.first("prefix").alias("prefix"),
+        F.first("size").alias("size"), F.first("excess").alias("excess"), F.first("prefix").alias("prefix"),
         F.min(F.struct("doc_id", "key")).alias("first"))
     roots = similar_sets(docs, sets, n, limit)
     rows = (outlines.select("key", "doc_id", "set", "size").join(roots, F.col("set") == F.col("node"), "left")
