@@ -67,7 +67,7 @@ class Threshold:
 
     def extension(self, size):
         """Places by which the first prefix is extended, so that so many are in common."""
-        return np.maximum(1, size * (100 - self.percent) // 100)
+        return np.maximum(1, size * (100 - self.percent) // 200)
 
     def first_prefix(self, size):
         return np.minimum(size, size - self.overlap(size) + self.extension(size))
@@ -123,7 +123,9 @@ def _meetings(sets: DataFrame, limit: Threshold) -> DataFrame:
     known = (found.join(sets, "set").where(room > 0)
              .select("set", "size", F.slice("shared", F.lit(1), room.cast("int")).alias("shared")))
     smallest = F.ceil(F.col("size") * limit.percent / 100)
-    paired_from = math.ceil(2 * 100 / (100 - limit.percent) * 100 / limit.percent) + 1
+    # Any set similar to one of this size shares two n-grams of the first prefixes with it.
+    paired_from = (math.ceil(2 * 200 / (100 - limit.percent) * 100 / limit.percent) + 1
+                   if limit.percent < 100 else math.inf)
     # Similar sets differ in size: each is indexed in every way that a partner may be.
     alone = (smallest < paired_from) | (F.col("size") > LONGEST_PAIRED)
     paired = (F.col("size") >= paired_from) & (smallest <= LONGEST_PAIRED)
