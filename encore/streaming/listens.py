@@ -26,6 +26,8 @@ from encore.session import checkpoint
 MSID = "recording_msid"
 USER = "user_id"
 ITEM = "reindex_int"
+# Declared, because a batch without resolvable listens commits a table without files.
+PAIRS_SCHEMA = f"{USER} bigint, {ITEM} int, num_listens bigint, _ub int"
 
 
 def listen_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -214,6 +216,9 @@ def ratings_refresh_stream(spark: SparkSession, source: str, tracks_path: str, o
     store = StageStore(spark, out_root)
     bucket = F.pmod(F.xxhash64(F.col(USER)), F.lit(user_buckets)).cast("int")
 
+    def read_pairs(path: str) -> DataFrame:
+        return spark.read.schema(PAIRS_SCHEMA).option("basePath", path).parquet(path)
+
     def counts_since(upto: str, buckets=None) -> DataFrame | None:
         """Committed pair counts up to batch tag ``upto``: latest compaction plus later deltas."""
         compactions = [(n[len("compact-"):], p) for n, p in store.committed_stages("compact-")
@@ -224,9 +229,9 @@ def ratings_refresh_stream(spark: SparkSession, source: str, tracks_path: str, o
                   if base_tag < n[len("pairs-"):] <= upto]
         if not paths:
             return None
-        frame = spark.read.option("basePath", paths[0]).parquet(paths[0])
+        frame = read_pairs(paths[0])
         for path in paths[1:]:
-            frame = frame.unionByName(spark.read.option("basePath", path).parquet(path))
+            frame = frame.unionByName(read_pairs(path))
         if buckets is not None:
             frame = frame.where(F.col("_ub").isin(buckets))
         return frame
@@ -241,7 +246,7 @@ def ratings_refresh_stream(spark: SparkSession, source: str, tracks_path: str, o
                     .groupBy(USER, ITEM).agg(F.sum("_n").cast("long").alias("num_listens"))
                     .withColumn("_ub", bucket).repartition("_ub"))
         store.stage_partitioned(f"pairs-{tag}", delta_pairs, ["_ub"])
-        touched = store.stage(f"touched-{tag}", lambda: spark.read.parquet(
+        touched = store.stage(f"touched-{tag}", lambda: read_pairs(
             store.committed_path(f"pairs-{tag}")).select(USER).distinct())
         # At most ``user_buckets`` values: read on the driver to prune partitions.
         buckets = [r["_ub"] for r in touched.select(bucket.alias("_ub")).distinct().collect()]

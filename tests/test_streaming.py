@@ -10,6 +10,7 @@ from encore.operators.profile import clean_listens, item_listener_stats, top_by_
 from encore.operators.ratings import build_ratings
 from encore.sources import read_listens, read_tracks, table_path
 from encore.streaming import listens as st
+from tests.fixtures import listen_rows, listens_df, tracks_df
 
 
 def _write_batches(spark, data_dir, folder, parts=4):
@@ -88,3 +89,18 @@ def test_ratings_refresh_matches_batch(spark, small_dir, scratch, compact_every)
            for r in st.read_refreshed_ratings(spark, out).collect()}
     want = {(r.user_id, r.reindex_int): round(r.scaled_rating, 12) for r in batch.collect()}
     assert got == want
+
+
+def test_ratings_refresh_survives_batches_without_known_tracks(spark, scratch):
+    rows = listen_rows()
+    unknown = [(user, "m-unknown", *times) for user, _, *times in rows[:3]]
+    paths = [os.path.join(scratch, f"staging-{i}") for i in range(4)]
+    for path, part in zip(paths, (unknown, rows[:12], unknown, rows[12:])):
+        listens_df(spark, part).coalesce(1).write.parquet(path)
+    tracks, source, out = (os.path.join(scratch, name) for name in ("tracks", "incoming", "ratings"))
+    tracks_df(spark).write.parquet(tracks)
+    for upto in (1, 3, 4):
+        _publish(paths, upto, source)
+        st.ratings_refresh_stream(spark, source, tracks, out, max_files_per_trigger=1, user_buckets=4, compact_every=1)
+    want = build_ratings(listens_df(spark, rows), index_catalogue(read_tracks(spark, tracks)))
+    assert _rows(st.read_refreshed_ratings(spark, out)) == _rows(want.select(*st.read_refreshed_ratings(spark, out).columns))
