@@ -7,6 +7,7 @@ a worker tokenizes each distinct piece once and copies its ids to every place it
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -57,6 +58,8 @@ class KnownPieces:
 def load(path: str):
     """(tokenizer, bytes per token id, known pieces) of a byte-level BPE file, per worker."""
     from tokenizers import Tokenizer
+    # A task has one core; the tokenizer's own threads would each keep memory in the worker.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     vocabulary = tokenizer.get_vocab(with_added_tokens=True)
     widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
