@@ -49,9 +49,8 @@ def components(edges: DataFrame) -> DataFrame:
 def block_roots(linked: np.ndarray) -> np.ndarray:
     """For a symmetric matrix of links within a block: each row's smallest reachable row."""
     root = np.arange(len(linked))
-    linked = linked | np.eye(len(linked), dtype=bool)
     while True:
-        least = np.where(linked, root, len(linked)).min(1)
+        least = np.array([min(root[i], root[row].min(initial=len(linked))) for i, row in enumerate(linked)], int)
         least = least[least]
         if (least == root).all():
             return root

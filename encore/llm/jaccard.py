@@ -33,6 +33,7 @@ from encore.session import checkpoint
 FREQUENT = 50        # documents from which on an n-gram is frequent
 LONGEST_PAIRED = 600  # n-grams of a set; longer ones would form too many pairs
 BLOCK = 1000         # documents compared with each other in one task
+WIDTH = 1024         # n-grams multiplied at a time
 
 
 def ngram_sets(chunk: T.Chunk, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,8 +142,9 @@ def _meetings(sets: DataFrame, limit: Threshold) -> DataFrame:
     return entries.join(leaders, "entry").select(F.col("set").alias("a"), "b").where("a != b").distinct()
 
 
-def common_counts(hashes: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
-    """Matrix of common n-grams between ``count`` sets given as (hash, set) entries."""
+def similar_pairs(hashes: np.ndarray, owner: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the sets of ``size`` n-grams, given as (hash, set) entries, are similar: a
+    symmetric matrix of flags. Besides it, two matrices of 32-bit numbers are held."""
     order = np.argsort(hashes, kind="stable")
     hashes, owner = hashes[order], owner[order]
     first = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
@@ -150,13 +152,18 @@ def common_counts(hashes: np.ndarray, owner: np.ndarray, count: int) -> np.ndarr
     shared = np.bincount(column)[column] > 1 if len(column) else column > 0
     owner, column = owner[shared], column[shared]
     column = np.cumsum(np.append(True, np.diff(column) > 0)[:len(column)]) - 1
-    result = np.zeros((count, count), np.float32)
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-        a, b = np.searchsorted(column, [low, low + 4096])
-        part = np.zeros((count, min(4096, int(column[b - 1]) - low + 1)), np.float32)
+    common = np.zeros((len(size), len(size)), np.float32)
+    product = np.empty_like(common)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, WIDTH):
+        a, b = np.searchsorted(column, [low, low + WIDTH])
+        part = np.zeros((len(size), min(WIDTH, int(column[b - 1]) - low + 1)), np.float32)
         part[owner[a:b], column[a:b] - low] = 1
-        result += part @ part.T
-    return result.astype(np.int64)
+        common += np.matmul(part, part.T, out=product)
+    similar = np.empty(common.shape, bool)
+    for row, counts in enumerate(common):
+        counts = counts.astype(np.int64)
+        similar[row] = 100 * counts >= percent * (size[row] + size - counts)
+    return similar
 
 
 def _verify(n: int, percent: int):
@@ -169,9 +176,7 @@ def _verify(n: int, percent: int):
             owner.append(np.repeat(np.arange(len(first) - 1) + base, np.diff(first)))
             base += len(first) - 1
         hashes, owner = np.concatenate(hashes), np.concatenate(owner)
-        size = np.bincount(owner, minlength=base)
-        common = common_counts(hashes, owner, base)
-        root = block_roots(100 * common >= percent * (size[:, None] + size[None] - common))
+        root = block_roots(similar_pairs(hashes, owner, np.bincount(owner, minlength=base), percent))
         name = block["set"].to_numpy()
         joined = root != np.arange(base)
         return pd.DataFrame({"a": name[joined], "b": name[root[joined]]})
