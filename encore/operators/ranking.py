@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from encore.session import checkpoint
 
 
-def _positions(keys: DataFrame, key: str, weight: str, partitions: int | None) -> DataFrame:
+def positions(keys: DataFrame, key: str, weight: str, partitions: int | None = None) -> DataFrame:
     """Add ``_before``: total weight of all keys strictly smaller than each key."""
     # Without an explicit count, adaptive execution sizes the range partitions; it only
     # merges adjacent ones, so partition order still follows key order.
@@ -48,7 +48,7 @@ def key_ranks(df: DataFrame, key: str, out: str = "rank", partitions: int | None
     """
     keys = (df.where(F.col(key).isNotNull()).groupBy(key)
             .agg(F.count(F.lit(1)).alias("_weight")))
-    return (_positions(keys, key, "_weight", partitions)
+    return (positions(keys, key, "_weight", partitions)
             .select(F.col(key), (F.col("_before") + 1).cast("int").alias(out)))
 
 
@@ -56,7 +56,7 @@ def dense_key_ids(df: DataFrame, key: str, out: str = "dense_id",
                   partitions: int | None = None) -> DataFrame:
     """One row per distinct non-null ``key`` numbered 0..n-1 in ascending key order."""
     keys = df.where(F.col(key).isNotNull()).select(key).distinct().withColumn("_weight", F.lit(1))
-    return (_positions(keys, key, "_weight", partitions)
+    return (positions(keys, key, "_weight", partitions)
             .select(F.col(key), F.col("_before").cast("int").alias(out)))
 
 
