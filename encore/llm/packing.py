@@ -130,10 +130,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, window: i
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         packer, next_id = Packer(window, max_open), TaskContext.get().partitionId() << 36
+        known = tokens.KnownPieces()
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
             for chunk in chunks(batch.column(1)):
-                runs = tokens.encode(chunk, path)
+                runs = tokens.encode(chunk, path, known)
                 for k in range(len(chunk.offsets) - 1):
                     ids = runs.ids[runs.offsets[k]:runs.offsets[k + 1]]
                     packer.add(doc_ids[chunk.first + k], np.append(ids, np.uint32(end_id)))

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20  # texts are handled in runs of about this size; a longer text is one run
+CHUNK_BYTES = 1 << 20  # texts are handled in runs of about this size; a longer text is one run
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1

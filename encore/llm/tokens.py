@@ -2,7 +2,8 @@
 
 Byte-level BPE first cuts a text into pieces, and a cut always falls before a single white
 space character between two other characters. Pieces between such cuts repeat a lot, so
-a worker tokenizes each distinct piece once and copies its ids to every place it occurs. The ids equal those of tokenizing each text by itself.
+a task tokenizes each distinct piece once and copies its ids to every place it occurs. The ids
+equal those of tokenizing each text by itself.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ import numpy as np
 from encore.llm.text import BYTES_AS_WRITTEN, IS_SPACE, Chunk, _hash_ranges
 
 _JOIN = 500  # distinct pieces handed to the tokenizer as one text
-_KNOWN = 500_000  # pieces a worker remembers (about 30 MB); then it starts again
+_AT_ONCE = 16  # texts given to the tokenizer at a time; its results take far more room than ids
+_KNOWN = 500_000  # pieces a task remembers (about 30 MB); then it starts again
 
 # Neighbours that may belong to a white space character outside ASCII (or are control
 # characters); no cut is made next to them, which is always safe.
@@ -30,7 +32,7 @@ class TokenRuns(NamedTuple):
 
 
 class KnownPieces:
-    """Ids of the pieces a worker has met, found by the pieces' hashes."""
+    """Ids of the pieces a task has met, found by the pieces' hashes."""
 
     def __init__(self):
         self.hashes = np.zeros(0, np.uint64)  # ascending
@@ -56,7 +58,7 @@ class KnownPieces:
 
 @lru_cache(maxsize=2)
 def load(path: str):
-    """(tokenizer, bytes per token id, known pieces) of a byte-level BPE file, per worker."""
+    """(tokenizer, bytes per token id) of a byte-level BPE file, per worker."""
     from tokenizers import Tokenizer
     # A task has one core; the tokenizer's own threads would each keep memory in the worker.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -65,7 +67,7 @@ def load(path: str):
     widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
     for token, number in vocabulary.items():
         widths[number] = len(token)  # byte-level tokens spell each byte as one character
-    return tokenizer, widths, KnownPieces()
+    return tokenizer, widths
 
 
 def _cuts(chunk: Chunk) -> np.ndarray:
@@ -93,9 +95,9 @@ def _gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nda
     return flat[np.arange(ends[-1]) + shift]
 
 
-def encode(chunk: Chunk, path: str) -> TokenRuns:
-    """Ids of every text of the chunk, without special tokens."""
-    tokenizer, widths, known = load(path)
+def encode(chunk: Chunk, path: str, known: KnownPieces) -> TokenRuns:
+    """Ids of every text of the chunk, without special tokens. New pieces go to ``known``."""
+    tokenizer, widths = load(path)
     if not len(chunk.data):
         return TokenRuns(np.zeros(0, np.uint32), np.zeros(len(chunk.offsets), np.int64))
     edge = np.zeros(len(chunk.data) + 1, bool)
@@ -118,8 +120,8 @@ def encode(chunk: Chunk, path: str) -> TokenRuns:
     piece = lambda k: raw[starts[sample[k]]:ends[sample[k]]]
     texts = [b"".join(map(piece, inner[i:i + _JOIN])).decode() for i in range(0, len(inner), _JOIN)]
     texts += [piece(k).decode() for k in outer]
-    found = [np.array(e.ids, np.uint32) for e in
-             tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    found = [np.array(e.ids, np.uint32) for i in range(0, len(texts), _AT_ONCE) for e in
+             tokenizer.encode_batch_fast(texts[i:i + _AT_ONCE], add_special_tokens=False)]
     flat = np.concatenate([*found, np.zeros(0, np.uint32)])
     # Token widths add up to the pieces' byte lengths, which gives each piece's first token.
     order = np.concatenate([inner, outer])

@@ -51,7 +51,7 @@ def test_token_ids_equal_those_of_each_text():
     texts = ["".join(draw.choices(signs, k=draw.randrange(25))) for _ in range(500)] + ODD_TEXTS
     tokenizer = tokens.load(path)[0]
     for chunk in text.chunks(pa.array(texts)):
-        runs = tokens.encode(chunk, path)
+        runs = tokens.encode(chunk, path, tokens.KnownPieces())
         for k in range(len(chunk.offsets) - 1):
             expected = tokenizer.encode(texts[chunk.first + k] or "", add_special_tokens=False).ids
             assert runs.ids[runs.offsets[k]:runs.offsets[k + 1]].tolist() == expected
