@@ -6,8 +6,8 @@ each other. Forward and backward passes give each word's probability of being to
 document scores as high as its most certain word, and words above one half give the spans.
 
 Documents are labelled, words are not. Words of toxic documents count as labelled toxic when
-they, or a beginning of theirs, hardly ever occur in clean documents and follow many
-different words in toxic ones, and precede many. Words of copied passages do not.
+they, or a beginning of theirs, hardly ever occur in clean documents and often occur in toxic
+ones, each time between other words. However often a text or passage is copied, it counts once.
 """
 
 from __future__ import annotations
@@ -21,13 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.llm.text import BYTES_FOLDED, Chunk, Spans, _hash_ranges, chunks, words
+from encore.llm.text import BYTES_FOLDED, Chunk, Spans, _hash_ranges, chunks, mix, words
 
 MAX_DOCS = 3000      # labelled documents per class that the model learns from
 MAX_CHARS = 20_000   # characters of each of them
 STARTS = (3, 4, 5)   # bytes of a word's beginnings
 MIN_ODDS = 20.0      # how much more often toxic documents hold a telling word
-MIN_VARIETY = 0.5    # different words before and after a telling one, per document that holds it
 NEAR = 4             # words learned from around one with a telling feature; the rest are alike
 STEPS, RATE, DECAY = 60, 1.0, 1e-4
 
@@ -111,9 +110,28 @@ def _text_starts(found: Spans) -> np.ndarray:
     return starts[:-1]
 
 
-def _telling(column: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Features that toxic texts hold far more often than clean ones, ascending, and the number
-    of toxic texts with each."""
+def _tells(bad: np.ndarray, clean: np.ndarray, toxic: np.ndarray, features: int) -> np.ndarray:
+    """Whether features in ``bad`` toxic and ``clean`` clean texts mark toxic ones."""
+    odds = ((bad + 0.5) / toxic.sum()) / ((clean + 0.5) / (~toxic).sum())
+    # Of so many features some fall on toxic texts by chance; these must be beyond that.
+    chance = bad * np.log(len(toxic) / toxic.sum())
+    return (chance >= np.log(features) + 2) & (odds >= MIN_ODDS)
+
+
+def _apart(slots: np.ndarray, owner: np.ndarray, before: np.ndarray, after: np.ndarray, count: int) -> np.ndarray:
+    """How many texts hold each of ``count`` features independently, given its places in reading
+    order. Only the first place in a text counts, and no two that count have the same word before
+    or the same word after. An edited copy still shares one of the two with its original."""
+    own, kept = slots.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), np.arange(len(slots))
+    for beside in (owner.astype(np.uint64), before, after):
+        _, first = np.unique(mix(beside[kept]) ^ own[kept], return_index=True)
+        kept = kept[np.sort(first)]
+    return np.bincount(slots[kept], minlength=count)
+
+
+def _telling(column: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Features that toxic texts hold far more often than clean ones, ascending, the number of
+    clean texts with each, and the number of all features."""
     seen, owners = [], []
     for chunk in chunks(column):
         found, marks = features(chunk)
@@ -128,23 +146,22 @@ def _telling(column: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarra
     seen, owners = seen[order], owners[order]
     first = np.flatnonzero(np.append(True, seen[1:] != seen[:-1])[:len(seen)])
     if not len(first):
-        return seen, first
+        return seen, first, 0
     names, texts, bad = seen[first], np.diff(np.append(first, len(seen))), np.add.reduceat(owners.astype(int), first)
-    odds = ((bad + 0.5) / toxic.sum()) / ((texts - bad + 0.5) / (~toxic).sum())
-    # Of so many features some fall on toxic texts by chance; these must be beyond that.
-    chance = bad * np.log(len(toxic) / toxic.sum())
-    telling = (chance >= np.log(len(names)) + 2) & (odds >= MIN_ODDS) & (names != 0)
-    return names[telling], bad[telling]
+    telling = _tells(bad, texts - bad, toxic, len(names)) & (names != 0)
+    return names[telling], (texts - bad)[telling], len(names)
 
 
 def learn(texts: list[str | None], toxic: np.ndarray) -> Tagger:
-    """Fit the tagger to whole-text labels (1: toxic)."""
+    """Fit the tagger to whole-text labels (1: toxic). Copies of a text count once."""
     pairs, first = np.log([[0.99, 0.01], [0.5, 0.5]]), np.log([0.99, 0.01])
     empty = Tagger(np.zeros(0, np.uint64), np.zeros(0), -2.0, pairs, first)
-    toxic, column = np.asarray(toxic) == 1, pa.array(texts, pa.string())
+    distinct = dict.fromkeys(zip(texts, (np.asarray(toxic) == 1).tolist()))
+    texts, toxic = [t for t, _ in distinct], np.array([y for _, y in distinct], bool)
+    column = pa.array(texts, pa.string())
     if not toxic.any() or toxic.all():
         return empty
-    names, bad = _telling(column, toxic)
+    names, clean, features_seen = _telling(column, toxic)
     if not len(names):
         return empty
     model = empty._replace(hashes=names, weights=np.zeros(len(names)))
@@ -161,11 +178,10 @@ def learn(texts: list[str | None], toxic: np.ndarray) -> Tagger:
     known, owner, starts, before, after = map(np.concatenate, zip(*parts))
     places, columns = np.nonzero(known >= 0)
     slots = known[places, columns]
-    used = np.ones(len(names) + 1, bool)
-    for beside in (before, after):
-        _, one = np.unique(beside[places] ^ names[slots] * np.uint64(3), return_index=True)
-        used[:-1] &= np.bincount(slots[one], minlength=len(names)) >= MIN_VARIETY * bad
-    used[-1] = False
+    bad = toxic[owner[places]]
+    at = places[bad]
+    apart = _apart(slots[bad], owner[at], before[at], after[at], len(names))
+    used = np.append(_tells(apart, clean, toxic, features_seen), False)
     if not used.any():
         return empty
     known = np.where(used, np.cumsum(used) - 1, -1)[known]

@@ -148,6 +148,31 @@ def test_toxic_words_are_found_in_unseen_documents():
         assert p[found.text_index() == 0].max() > 0.5 > p[found.text_index() == 1].max()
 
 
+@pytest.mark.parametrize("edits", [0, 3])
+def test_copies_of_a_toxic_text_hide_none_of_its_words(edits):
+    # Invented insults. A third of the toxic texts are copies of one, as it is or with edits.
+    draw = random.Random(9)
+    insults = ["vilest", "grobbly", "snarkish"]
+    labels, texts = np.arange(600) % 2, []
+    copied = prose(77, 40).split() + ["gearbox"] + insults[:1] + prose(78, 9).split() + insults[1:] + prose(79, 9).split()
+    for i, y in enumerate(labels):
+        words = draw.choices(VOCABULARY, k=60)
+        if y and i % 3 == 0:
+            words = list(copied)
+            for _ in range(edits):
+                words[draw.randrange(40)] = draw.choice(VOCABULARY)
+        elif y:
+            for insult in draw.sample(insults, 2):
+                words.insert(draw.randrange(60), insult)
+        texts.append(" ".join(words))
+    model = toxicity.learn(texts, labels)
+    unseen = [prose(500 + i, 20) + f" {w} " + prose(600 + i, 20) for i, w in enumerate([*insults, "gearbox"])]
+    for chunk in text.chunks(pa.array([*unseen, " ".join(copied)])):
+        found, marks = toxicity.features(chunk)
+        p = model.toxic(model.known(marks), toxicity._text_starts(found))
+        assert [p[found.text_index() == k].max() > 0.5 for k in range(5)] == [True, True, True, False, True]
+
+
 def test_toxicity_of_odd_texts(spark):
     model = toxicity.learn([], np.zeros(0))
     rows = toxicity.score_toxicity(docs_of(spark, ODD_TEXTS), model).collect()
