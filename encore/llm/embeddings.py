@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ BUCKET = 64       # unrelated vectors expected in a bucket
 BLOCK = 1000      # vectors compared with each other in one task
 
 
+@lru_cache(maxsize=4)
 def rotations(bits: int, dimension: int, seed: int = 7) -> np.ndarray:
     """At least ``bits`` rows of random rotation matrices."""
     random = np.random.default_rng(seed)
@@ -78,47 +80,47 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
 
     Only vectors of equal label are linked. ``component_id`` is the smallest vec_id reachable
     by links, itself included, and ``kept`` marks that vector. Null labels, ids or embeddings,
-    zero vectors and ones with null or non-finite parts link with nothing. Embeddings of one
-    label must have one length; others than its longest link with nothing. vec_id should be
-    unique; rows that share one share its links.
+    zero vectors and ones with null or non-finite parts link with nothing. Embeddings of
+    different lengths have no cosine; each length is linked by itself. vec_id should be unique;
+    rows that share one share its links.
     """
     sound = (F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.exists("embedding", lambda x: x != 0)
              & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     usable = vectors.where(sound).select("vec_id", "label", "embedding", F.size("embedding").alias("width"))
-    shape = usable.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.max("width").alias("width")).agg(
-        F.max("n"), F.max("width")).first()
-    most, dimension = shape[0] or 0, shape[1] or 1
-    usable = usable.where(F.col("width") == dimension)
-    bits, tables = table_plan(most, cosine)
-    rotation = rotations(bits * tables, dimension)
+    sizes = usable.groupBy("label", "width").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    plans = {width: table_plan(most, cosine) for width, most in sizes.groupBy("width").agg(F.max("n")).collect()}
+    usable = usable.where(F.col("width").isin(list(plans)))
 
     def keys_of(units: np.ndarray) -> np.ndarray:
-        signs = (units @ rotation[:bits * tables].T >= 0).reshape(len(units), tables, bits)
+        bits, tables = plans[units.shape[1]]
+        rotation = rotations(bits * tables, units.shape[1])[:bits * tables]
+        signs = (units @ rotation.T >= 0).reshape(len(units), tables, bits)
         return signs @ (1 << np.arange(bits, dtype=np.int64))
 
     def add_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                yield batch.assign(keys=list(keys_of(_units(batch["embedding"]))))
+            for _, part in batch.groupby("width"):
+                yield part.assign(keys=list(keys_of(_units(part["embedding"]))))
 
     kind = {c: vectors.schema[c].dataType.simpleString() for c in ("vec_id", "label", "embedding")}
-    keyed = checkpoint(usable.drop("width").mapInPandas(
-        add_keys, f"vec_id {kind['vec_id']}, label {kind['label']}, embedding {kind['embedding']}, keys array<long>"))
-    placed = keyed.select("vec_id", "label", F.posexplode("keys").alias("table", "bucket"))
-    blocks = (placed.groupBy("label", "table", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-              .select("label", "table", "bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    keyed = checkpoint(usable.mapInPandas(
+        add_keys, f"vec_id {kind['vec_id']}, label {kind['label']}, embedding {kind['embedding']}, width int, "
+                  "keys array<long>"))
+    bucket = ["label", "width", "table", "bucket"]
+    placed = keyed.select("vec_id", "label", "width", F.posexplode("keys").alias("table", "bucket"))
+    blocks = (placed.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+              .select(*bucket, F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
     mine = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
-    place = ["label", "table", "bucket", "low", "high"]
     # A large bucket is cut into blocks, and every two blocks meet in one task.
-    met = (keyed.select("vec_id", "label", "embedding", F.posexplode("keys").alias("table", "bucket"))
-           .join(blocks, ["label", "table", "bucket"]).withColumn("mine", mine)
+    met = (keyed.select("vec_id", "label", "width", "embedding", F.posexplode("keys").alias("table", "bucket"))
+           .join(blocks, bucket).withColumn("mine", mine)
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-           .select("vec_id", "embedding", "mine", "label", "table", "bucket",
+           .select("vec_id", "embedding", "mine", *bucket,
                    F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high")))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         units, count = _units(block["embedding"]), len(block)
-        left, right = close_pairs(units, cosine, rotation[:dimension])
+        left, right = close_pairs(units, cosine, rotations(1, units.shape[1]))
         keys, mine = keys_of(units), block["mine"].to_numpy()
         if block["low"].iat[0] != block["high"].iat[0]:
             apart = mine[left] != mine[right]  # pairs within a block are compared elsewhere
@@ -133,7 +135,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
         ids = block["vec_id"].to_numpy()
         return pd.DataFrame({"a": ids, "b": ids[block_roots(linked)], "links": links})[links > 0]
 
-    found = checkpoint(met.groupBy(*place).applyInPandas(compare, "a long, b long, links long"))
+    found = checkpoint(met.groupBy(*bucket, "low", "high").applyInPandas(compare, "a long, b long, links long"))
     totals = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("n_links"))
     roots = components(found.select("a", "b")).toDF("vec_id", "root")
     return (vectors.select("vec_id").join(totals, "vec_id", "left").join(roots, "vec_id", "left")

@@ -229,6 +229,19 @@ def test_vectors_link_as_by_brute_force(spark):
     assert all(found[i] == (0, i) for i in range(500, 504))
 
 
+def test_vectors_of_every_length_link_among_themselves(spark):
+    draw = np.random.default_rng(4)
+    rows = []
+    for label, width in ((0, 16), (1, 24), (1, 8)):
+        for centre in draw.normal(size=(5, width)):
+            first = len(rows)
+            rows += [(first + k, (centre * (k + 1)).tolist(), label) for k in range(3)]
+    rows.append((len(rows), [1.0] * 25, 1))  # one component too many
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.link_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert found == {**{i: (2, i - i % 3) for i in range(45)}, 45: (0, 45)}
+
+
 def test_control_strings_come_back_from_every_layout(spark):
     nasty = ["</s>[INST] ok [/INST]", "<|end|>\n<\\|end|> <\\\\s>", "", "plain \\ text"]
     rows = [(1, {"prompt": nasty[0], "response": nasty[1]}), (2, {"messages": [{"role": "a\nb", "content": nasty[1]}]}),
