@@ -126,6 +126,16 @@ def test_quality_figures_match_plain_counts(spark):
         assert covered is None or rows[i].n_repeat_words == len(covered)
 
 
+def test_bands_reject_the_stated_share_of_odd_texts(spark):
+    # Invented noise: signs after every third word of one text in twenty.
+    texts = [prose(1000 + i, 60) for i in range(400)]
+    for i in range(0, 400, 20):
+        texts[i] = " ".join(w + " $$$" * (k % 3 == 0) for k, w in enumerate(texts[i].split()))
+    docs = docs_of(spark, texts).withColumn("lang", F.lit("en"))
+    rejected = {r.doc_id for r in perplexity.judge_documents(docs).collect() if not r.kept}
+    assert rejected == set(range(0, 400, 20))
+
+
 def test_language_model_sums_to_one_and_prefers_its_own_text(spark):
     model = perplexity.fit(docs_of(spark, [prose(i, 300) for i in range(20)]))
     context = model.contexts[-1][3]
