@@ -215,6 +215,19 @@ def similar_sets(docs: DataFrame, sets: DataFrame, n: int, limit: Threshold) ->
     return components(found)
 
 
+def _rooted(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """One row per row of ``docs``: key, doc_id, size and root, which names the group of similar
+    rows (null for texts without words)."""
+    limit = Threshold(percent)
+    outlines = checkpoint(_outlines(docs, n, limit))
+    sets = outlines.where("set is not null").groupBy("set").agg(
+        F.first("size").alias("size"), F.first("excess").alias("excess"), F.first("prefix").alias("prefix"),
+        F.min(F.struct("doc_id", "key")).alias("first"))
+    roots = similar_sets(docs, sets, n, limit)
+    return (outlines.select("key", "doc_id", "set", "size").join(roots, F.col("set") == F.col("node"), "left")
+            .select("key", "doc_id", "size", F.coalesce("root", "set").alias("root")))
+
+
 def link_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, key, n_shingles and component_id.
 
@@ -224,14 +237,7 @@ def link_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     texts without words have no n-grams and link with nothing. Repeated rows link with each
     other; a null doc_id takes part, but is never the smallest unless all are null.
     """
-    limit = Threshold(percent)
-    outlines = checkpoint(_outlines(docs, n, limit))
-    sets = outlines.where("set is not null").groupBy("set").agg(
-        F.first("size").alias("size"), F.first("excess").alias("excess"), F.first("prefix").alias("prefix"),
-        F.min(F.struct("doc_id", "key")).alias("first"))
-    roots = similar_sets(docs, sets, n, limit)
-    rows = (outlines.select("key", "doc_id", "set", "size").join(roots, F.col("set") == F.col("node"), "left")
-            .withColumn("root", F.coalesce("root", "set")))
+    rows = _rooted(docs, n, percent)
     least = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return (rows.join(least, "root", "left")
             .select("doc_id", "key", F.col("size").alias("n_shingles"),
@@ -239,10 +245,16 @@ def link_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
 
 def drop_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group that ``link_similar`` finds: the one with the
-    lowest doc_id. Rows that repeat its id are dropped too if they belong to the group; texts
-    without words and rows without an id all stay."""
-    linked = link_similar(docs, n, percent)
-    others = linked.where("n_shingles > 0 and doc_id > component_id").select(F.col("key").alias("_key")).distinct()
-    single = docs.withColumn("_key", _key()).join(others, "_key", "left_anti")
+    """``docs`` with one row of each group that ``link_similar`` finds: the one with the lowest
+    doc_id. A row without an id stays only if its whole group has none. Of several rows with that
+    id, repeated or not, one stays. Texts without words all stay."""
+    rows = _rooted(docs, n, percent).where("root is not null")
+    best = rows.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("best"))
+    found = checkpoint(rows.join(best, "root").groupBy(F.col("key").alias("_key")).agg(
+        F.max(F.col("key") != F.col("best.key")).alias("other"), F.count(F.lit(1)).alias("n")).where("other or n > 1"))
+    keyed = docs.withColumn("_key", _key())
+    single = keyed.join(found.select("_key"), "_key", "left_anti")
+    repeated = found.where("not other").select("_key")
+    if not repeated.isEmpty():
+        single = single.unionByName(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
     return single.drop("_key")

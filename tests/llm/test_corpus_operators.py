@@ -219,6 +219,15 @@ def test_similar_documents_match_all_pairs(spark, n, percent):
     assert rows == {i: (len(sets[i]), root[i]) for i in range(len(sets))}
 
 
+def test_one_row_of_each_similar_group_stays(spark):
+    a, b, c, d = (prose(s, 80) for s in (21, 22, 23, 24))
+    rows = [(1, a), (1, a), (1, a + " more"), (2, a), (None, a), (None, b), (None, b), (None, b + " more"),
+            (5, c), (5, d), (6, ""), (6, ""), (None, None)]
+    left = jaccard.drop_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = collections.Counter((r.doc_id, (r.text or "").removesuffix(" more")) for r in left)
+    assert found == {(1, a): 1, (None, b): 1, (5, c): 1, (5, d): 1, (6, ""): 2, (None, ""): 1}
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51), (60, 60), (None, 3)], "a long, b long")
     assert dict(components(edges).collect()) == {**{i: 1 for i in range(2, 41)}, 51: 50}
