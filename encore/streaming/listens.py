@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.operators.catalogue import index_catalogue
 from encore.operators.profile import LISTEN_COLUMNS, ranked_top, rejection_reason
@@ -76,7 +77,8 @@ def ingest_listens(spark: SparkSession, source: str, out_root: str, watermark: s
 
 def read_ingested(spark: SparkSession, out_root: str, side: str = "clean") -> DataFrame:
     """The clean table (or quarantine) written by ``ingest_listens``."""
-    schema = LISTENS_SCHEMA if side == "clean" else LISTENS_SCHEMA.add("reason", "string")
+    extra = [] if side == "clean" else [T.StructField("reason", T.StringType())]
+    schema = T.StructType([*LISTENS_SCHEMA.fields, *extra])
     return spark.read.schema(schema).parquet(f"{out_root}/{side}")
 
 

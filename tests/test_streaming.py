@@ -56,6 +56,8 @@ def test_ingest_batches_and_resume(spark, small_dir, scratch):
     assert _rows(st.read_ingested(spark, out)) == _rows(expected)
     rejected = st.read_ingested(spark, out, "quarantine").count()
     assert rejected == labelled.where(F.col("reason").isNotNull()).count()
+    # Reading the quarantine leaves the schema of other reads alone.
+    assert len(read_listens(spark, table_path(small_dir, "listens")).columns) == 4
 
 
 def test_item_stats_and_top_tracks_streams(spark, small_dir, scratch):
