@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import embeddings, jaccard, lines, mixing, packing, perplexity, sharding, toxicity
+from encore.llm import (embeddings, gap_packing, jaccard, lines, mixing, packing, perplexity,
+                        sharding, toxicity)
 from encore.sources import table_path
 
 
@@ -65,3 +66,10 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-equal vectors of one label, linked by a cosine of 0.93."""
     return embeddings.link_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
+def closely_packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies when packed into the fewest sequences."""
+    packed = gap_packing.pack_closely(_documents(spark, data_dir))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "sequence_id", "offset")
