@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import (embeddings, gap_packing, jaccard, lines, mixing, packing, perplexity,
-                        sharding, toxicity)
+                        search, sharding, toxicity)
 from encore.sources import table_path
 
 
@@ -73,3 +73,8 @@ def closely_packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     packed = gap_packing.pack_closely(_documents(spark, data_dir))
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "sequence_id", "offset")
+
+
+def best_matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each text of the benchmark best."""
+    return search.search(_documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))
