@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import (embeddings, gap_packing, jaccard, lines, mixing, packing, perplexity,
+from encore.llm import (alignment, embeddings, gap_packing, jaccard, lines, mixing, packing, perplexity,
                         search, sharding, toxicity)
 from encore.sources import table_path
 
@@ -78,3 +78,9 @@ def closely_packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that match each text of the benchmark best."""
     return search.search(_documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    return alignment.align_tokenizers(_documents(spark, data_dir)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -57,12 +57,14 @@ class KnownPieces:
 
 
 @lru_cache(maxsize=2)
-def load(path: str):
-    """(tokenizer, bytes per token id) of a byte-level BPE file, per worker."""
+def load(path: str, plain: bool = False):
+    """(tokenizer, bytes per token id) of a byte-level BPE file, per worker. With ``plain``, the
+    strings of special tokens are ordinary text."""
     from tokenizers import Tokenizer
     # A task has one core; the tokenizer's own threads would each keep memory in the worker.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = plain
     vocabulary = tokenizer.get_vocab(with_added_tokens=True)
     widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
     for token, number in vocabulary.items():
@@ -95,9 +97,10 @@ def _gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nda
     return flat[np.arange(ends[-1]) + shift]
 
 
-def encode(chunk: Chunk, path: str, known: KnownPieces) -> TokenRuns:
-    """Ids of every text of the chunk, without special tokens. New pieces go to ``known``."""
-    tokenizer, widths = load(path)
+def encode(chunk: Chunk, path: str, known: KnownPieces, plain: bool = False) -> TokenRuns:
+    """Ids of every text of the chunk, without special tokens (``plain``: as in ``load``). New
+    pieces go to ``known``."""
+    tokenizer, widths = load(path, plain)
     if not len(chunk.data):
         return TokenRuns(np.zeros(0, np.uint32), np.zeros(len(chunk.offsets), np.int64))
     edge = np.zeros(len(chunk.data) + 1, bool)
