@@ -23,7 +23,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -96,12 +96,12 @@ def _byte_level(path: str) -> Vocabulary:
 
 @lru_cache(maxsize=1)
 def _sentence_pieces(path: str):
-    """(processor, vocabulary) of a sentencepiece model."""
+    """(processor, vocabulary, id of a space alone) of a sentencepiece model."""
     from sentencepiece import SentencePieceProcessor
     processor = SentencePieceProcessor(model_file=path)
     spell = lambda k: (bytes([int(processor.id_to_piece(k)[3:5], 16)]) if processor.is_byte(k)
                        else processor.id_to_piece(k).replace("▁", " ").encode())
-    return processor, Vocabulary.of([spell(k) for k in range(len(processor))])
+    return processor, Vocabulary.of([spell(k) for k in range(len(processor))]), processor.piece_to_id("▁")
 
 
 def encode_pieces(chunk: Chunk, path: str, known: tokens.KnownPieces) -> tokens.TokenRuns:
@@ -110,7 +110,7 @@ def encode_pieces(chunk: Chunk, path: str, known: tokens.KnownPieces) -> tokens.
 
     No token has a space after another character, so the words that begin at such spaces are
     tokenized apart, and each distinct one once."""
-    processor, vocabulary = _sentence_pieces(path)
+    processor, _, alone = _sentence_pieces(path)
     space = chunk.data == 0x20
     edge = np.zeros(len(chunk.data) + 1, bool)
     edge[chunk.offsets] = True
@@ -125,11 +125,11 @@ def encode_pieces(chunk: Chunk, path: str, known: tokens.KnownPieces) -> tokens.
     new = np.flatnonzero(known.unknown(distinct))
     raw = chunk.data.tobytes()
     words = [raw[starts[k] + 1:ends[k]].decode() for k in sample[new]]
-    alone = processor.piece_to_id("▁")  # a space at the end of a text
+    # An empty word is a space at the end of a text.
     found = [ids or [alone] for ids in processor.encode(words, num_threads=1)]
-    count = np.array([len(ids) for ids in found], np.int64)
+    count = np.fromiter(map(len, found), np.int64, len(found))
     known.add(distinct[new], np.cumsum(count) - count, count,
-              np.fromiter((i for ids in found for i in ids), np.uint32, count.sum()))
+              np.fromiter(chain.from_iterable(found), np.uint32, count.sum()))
     at = np.searchsorted(known.hashes, distinct)[which]
     total = np.concatenate([[0], np.cumsum(known.count[at])])
     return tokens.TokenRuns(tokens._gather(known.ids, known.first[at], known.count[at]),
@@ -175,23 +175,39 @@ def _sides(chunk: Chunk, runs: list[tokens.TokenRuns], vocabularies: list[Vocabu
 @lru_cache(maxsize=4)
 def _decimals(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """(ASCII digits, then zeros; number of digits) of all numbers of so many bits."""
-    text = np.arange(1 << bits).astype("S7")
-    return text.view(np.uint8).reshape(-1, 7), np.char.str_len(text)
+    text = np.arange(1 << bits).astype("S8")
+    return text.view(np.uint8).reshape(-1, 8), np.char.str_len(text)
 
 
-def _spelled_groups(a: Side, b: Side, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+class Ends(NamedTuple):
+    """The byte positions of a chunk at which tokens end, and how many do up to each position."""
+
+    here: np.ndarray
+    until: np.ndarray
+
+    @classmethod
+    def of(cls, here: np.ndarray) -> Ends:
+        return cls(here, np.cumsum(here, dtype=np.int32))
+
+    def before(self, at: np.ndarray) -> np.ndarray:
+        return self.until[at] - self.here[at]
+
+
+def _spelled_groups(a: Side, b: Side, of_a: Ends, of_b: Ends, shared: Ends) -> tuple[np.ndarray, np.ndarray]:
     """Text of all groups ("a1,a2|b1;a3|b2,b3;") and where each token's part of it begins."""
-    group_a, group_b = np.searchsorted(shared, a.ends), np.searchsorted(shared, b.ends)
+    last = np.flatnonzero(shared.here)
     # A group's tokens of the first side come before those of the second.
-    place_a = np.arange(len(a.ids)) + np.searchsorted(group_b, group_a, "left")
-    place_b = np.arange(len(b.ids)) + np.searchsorted(group_a, group_b, "right")
-    ids, mark = np.empty((2, len(a.ids) + len(b.ids)), np.int64)
+    earlier_b = np.concatenate([[0], of_b.until[last]])
+    place_a = np.arange(len(a.ids)) + earlier_b[shared.before(a.ends)]
+    place_b = np.arange(len(b.ids)) + of_a.until[last][shared.before(b.ends)]
+    ids, mark = np.empty(len(a.ids) + len(b.ids), np.int64), np.full(len(a.ids) + len(b.ids), ord(","), np.uint8)
     ids[place_a], ids[place_b] = a.ids, b.ids
-    mark[:] = ord(",")
-    mark[place_a[np.searchsorted(a.ends, shared)]] = ord("|")
-    mark[place_b[np.searchsorted(b.ends, shared)]] = ord(";")
+    mark[place_a[of_a.before(last)]] = ord("|")
+    mark[place_b[of_b.before(last)]] = ord(";")
     numbers, widths = _decimals(int(ids.max(initial=0)).bit_length())
-    table = np.column_stack([numbers[ids], mark.astype(np.uint8)])
+    table = numbers[ids]
+    table[:, -1] = mark
+    table = table.reshape(-1)
     return table[table > 0], np.concatenate([[0], np.cumsum(widths[ids] + 1)])
 
 
@@ -206,12 +222,13 @@ class Links(NamedTuple):
 
 def align(chunk: Chunk, doc_ids: list, runs: list[tokens.TokenRuns], vocabularies: list[Vocabulary]) -> Links:
     a, b = _sides(chunk, runs, vocabularies)
-    shared = np.intersect1d(a.ends, b.ends, assume_unique=True)
+    marks = np.zeros((2, len(chunk.data) + 1), bool)
+    marks[0, a.ends] = marks[1, b.ends] = True
+    of_a, of_b, shared, either = map(Ends.of, (*marks, marks[0] & marks[1], marks[0] | marks[1]))
+    n_groups, link_offsets = np.diff(shared.until[chunk.offsets]), either.until[chunk.offsets]
     # Between two neighbouring ends of either side lies exactly one token of each.
-    ends = np.union1d(a.ends, b.ends)
-    n_groups = np.diff(np.searchsorted(shared, chunk.offsets, "right"))
-    link_offsets = np.searchsorted(ends, chunk.offsets, "right")
-    spelled, begins = _spelled_groups(a, b, shared)
+    ends = np.flatnonzero(either.here)
+    spelled, begins = _spelled_groups(a, b, of_a, of_b, shared)
     begins = begins[a.offsets + b.offsets]
     rows = []
     for k in range(len(chunk.offsets) - 1):
@@ -221,7 +238,7 @@ def align(chunk: Chunk, doc_ids: list, runs: list[tokens.TokenRuns], vocabularie
                      "n_links": int(link_offsets[k + 1] - link_offsets[k]),
                      "groups_sha256": hashlib.sha256(text).hexdigest() if text else ""})
     return Links(rows, np.repeat(np.arange(len(rows)), np.diff(link_offsets)),
-                 a.ids[np.searchsorted(a.ends, ends)], b.ids[np.searchsorted(b.ends, ends)])
+                 a.ids[of_a.before(ends)], b.ids[of_b.before(ends)])
 
 
 def make_run(number: int, parts: list[Links], radixes: int) -> pa.RecordBatch:
