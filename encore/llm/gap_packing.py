@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from encore.llm import tokens
 from encore.llm.text import chunks
 from encore.session import new_work_dir
-from encore.sources.store import materialize
 
 WINDOW = 2048
 END_OF_TEXT = 0
@@ -177,7 +176,9 @@ def pack_closely(docs: DataFrame, tokenizer_path: str | None = None, window: int
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     spark = docs.sparkSession
-    pieces = materialize(cut_documents(docs, path, window, end_id), new_work_dir(spark, "pieces"))
+    folder = new_work_dir(spark, "pieces")
+    cut_documents(docs, path, window, end_id).write.option("compression", "zstd").parquet(folder)
+    pieces = spark.read.parquet(folder)
     sizes = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
     counts = np.zeros(window + 1, np.int64)
     for row in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect():  # at most ``window`` rows
