@@ -89,3 +89,9 @@ def dot_product(a, b) -> Column:
     products = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
     total = F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
     return F.when(F.size(a) == F.size(b), total)
+
+
+def utc_date(timestamp) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(_col(timestamp)) / F.lit(86400)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)

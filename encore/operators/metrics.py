@@ -16,7 +16,7 @@ value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 USER = "user_id"
@@ -33,6 +33,14 @@ def pair_with_truth(recs: DataFrame, truth: DataFrame, user: str = USER) -> Data
     return truth.join(recs, user, "inner")
 
 
+def precision_sum(hit_ranks: Column) -> Column:
+    """Sum over an ascending array of hit ranks of (hits so far) / rank."""
+    return F.aggregate(
+        F.zip_with(hit_ranks, F.sequence(F.lit(1), F.greatest(F.size(hit_ranks), F.lit(1))),
+                   lambda r, i: i.cast("double") / r.cast("double")),
+        F.lit(0.0).cast("double"), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
+
+
 def _group_literal(group_cols, groups):
     structs = [F.struct(*[F.lit(v).alias(c) for c, v in zip(group_cols, values)])
                for values in groups]
@@ -71,14 +79,10 @@ def per_user_metrics(recs: DataFrame, pairs: DataFrame, population: DataFrame |
         F.count(F.lit(1)).alias("n_labels"),
         F.array_sort(F.collect_list("rank")).alias("_hit_ranks"))
     hit_ranks = F.col("_hit_ranks")
-    precision_sum = F.aggregate(
-        F.zip_with(hit_ranks, F.sequence(F.lit(1), F.greatest(F.size(hit_ranks), F.lit(1))),
-                   lambda r, i: i.cast("double") / r.cast("double")),
-        F.lit(0.0).cast("double"), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
     return per_user.select(
         *group_cols, user, "n_labels",
         F.size(hit_ranks).cast("long").alias("n_hits"),
-        (precision_sum / F.col("n_labels")).alias("average_precision"),
+        (precision_sum(hit_ranks) / F.col("n_labels")).alias("average_precision"),
         (F.size(hit_ranks).cast("double") / F.lit(float(k))).alias("precision"))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators import aging
 from encore.operators import metrics as met
 from encore.operators import popularity as pop
 from encore.operators.catalogue import index_catalogue
@@ -158,6 +159,34 @@ SELECT avg(prec) AS precision_at_k, 100 AS k, CAST(count(*) AS BIGINT) AS n_user
 FROM ({_standin_metrics_sql()})
 """
 
+# Every month's list is built from the whole log before that month.
+POPULARITY_AGING_SQL = f"""
+WITH log AS (
+  SELECT user_id, recording_msid, CAST(date_trunc('month', submitted_at) AS DATE) AS m
+  FROM (SELECT * FROM listens UNION ALL SELECT * FROM listens_test)),
+months AS (SELECT CAST(unnest(generate_series(min(m) + INTERVAL 1 MONTH, max(m), INTERVAL 1 MONTH)) AS DATE) AS t FROM log),
+p AS (SELECT l.user_id, i.reindex_int, l.m, count(*) AS n
+      FROM log l JOIN ({INDEXED_CATALOGUE_SQL}) i ON l.recording_msid = i.recording_msid
+      WHERE l.user_id IS NOT NULL GROUP BY ALL),
+c AS (SELECT t, user_id, reindex_int, sum(n) AS n FROM p JOIN months ON m < t GROUP BY ALL),
+r AS (SELECT *, CAST(n AS DOUBLE) / count(*) OVER (PARTITION BY t, user_id) AS rating FROM c),
+s AS (SELECT *, (rating - min(rating) OVER w) / nullif(max(rating) OVER w - min(rating) OVER w, 0) AS scaled
+      FROM r WINDOW w AS (PARTITION BY t, user_id)),
+lst AS (SELECT t, reindex_int, row_number() OVER (PARTITION BY t ORDER BY round(popularity, 12) DESC, reindex_int) AS rank
+        FROM (SELECT t, reindex_int, sum(scaled) / (count(*) + 60000.0) AS popularity
+              FROM s WHERE scaled IS NOT NULL AND scaled <> 0 GROUP BY t, reindex_int)
+        QUALIFY rank <= 100),
+labels AS (SELECT m, user_id, count(*) AS n_labels FROM p GROUP BY m, user_id),
+hits AS (SELECT t, m, user_id, rank, row_number() OVER (PARTITION BY t, m, user_id ORDER BY rank) AS hit_no
+         FROM p JOIN lst ON p.reindex_int = lst.reindex_int AND t <= m),
+per AS (SELECT t, m, user_id, sum(hit_no / rank) AS precisions, count(*) AS n_hits FROM hits GROUP BY t, m, user_id)
+SELECT months.t AS trained_until, labels.m AS test_month, avg(coalesce(precisions, 0) / n_labels) AS map,
+       avg(coalesce(n_hits, 0) / 100.0) AS precision_at_k, CAST(count(*) AS BIGINT) AS n_users
+FROM labels JOIN months ON months.t <= labels.m
+LEFT JOIN per ON per.t = months.t AND per.m = labels.m AND per.user_id = labels.user_id
+GROUP BY months.t, labels.m
+"""
+
 # ---------------------------------------------------------------- library functions
 
 
@@ -235,6 +264,12 @@ def tune_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
         "beta", "grid_position", "map")
 
 
+def popularity_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month's popularity list (beta 60000) scored on that month and each later one."""
+    log = inputs.listens(spark, data_dir).unionByName(inputs.listens_test(spark, data_dir))
+    return aging.popularity_aging(log, inputs.training_index(spark, data_dir))
+
+
 def listen_ratio_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every msid scored by damped listens per listener (beta 10)."""
     return pop.listen_ratio_scores(inputs.listens(spark, data_dir), 10.0)
