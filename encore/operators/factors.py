@@ -2,8 +2,8 @@
 
 Top-k over all items is the one place where work is users times items. Users and items are
 grouped into blocks by a hash of their id; every (user block, item block) pair meets in one
-task through a co-grouped ``applyInPandas``, where numpy multiplies the two blocks and keeps
-only each user's local top k. Candidates near the k-th score are re-scored exactly (a
+task through a co-grouped ``applyInPandas``, where numpy multiplies the two blocks, longest item
+vectors first and only as far as they can still reach a user's top k. Candidates near the k-th score are re-scored exactly (a
 left-to-right double sum, the same as ``dot_product``) so ties and near-ties order the same
 way as in SQL. The local lists are merged with a ``row_number() <= k`` filter, which Spark
 prunes inside each task before the shuffle. Nothing of size users times items is ever
@@ -29,24 +29,49 @@ from encore.functions import dot_product
 _NEAR_TIE = 1e-9
 
 
-def _local_top_k(user_ids, user_vecs, item_ids, item_vecs, item_order, k: int,
-                 chunk_cells: int = 1 << 24):
+def candidates(users: np.ndarray, items: np.ndarray, lengths: np.ndarray, k: int,
+               slice_rows: int = 1024) -> tuple[np.ndarray, np.ndarray, int]:
+    """(user, item) pairs among which are each user's ``k`` best items, and the number of
+    products computed.
+
+    ``items`` come by descending vector ``lengths``. A score is at most the product of both
+    lengths, so a user is done once that bound falls below the user's k-th best score.
+    """
+    reach = np.sqrt((users * users).sum(axis=1))
+    best = np.full((len(users), k), -np.inf)
+    bound = np.full(len(users), -np.inf)
+    active, pairs, products = np.arange(len(users)), [], 0
+    for start in range(0, len(items), slice_rows):
+        active = active[reach[active] * lengths[start] * (1 + _NEAR_TIE) >= bound[active]]
+        if not len(active):
+            break
+        scores = users[active] @ items[start:start + slice_rows].T
+        products += scores.size
+        merged = np.concatenate([best[active], scores], axis=1)
+        best[active] = np.partition(merged, merged.shape[1] - k, axis=1)[:, merged.shape[1] - k:]
+        kth = best[active].min(axis=1)
+        bound[active] = np.where(np.isfinite(kth), kth - np.abs(kth) * _NEAR_TIE - 1e-12, -np.inf)
+        row, column = np.nonzero(scores >= bound[active][:, None])
+        pairs.append((active[row], column + start, scores[row, column]))
+    user, item, score = (np.concatenate(column) for column in zip(*pairs))
+    keep = score >= bound[user]
+    return user[keep], item[keep], products
+
+
+def _local_top_k(user_ids, user_vecs, item_ids, item_vecs, item_order, k: int, user_rows: int = 4096):
     """Top k items per user of one block pair, ties by ``item_order`` ascending."""
     out_u, out_i, out_s = [], [], []
-    n_items = item_vecs.shape[0]
-    kk = min(k, n_items)
+    kk = min(k, len(item_vecs))
     if kk == 0 or user_vecs.shape[0] == 0:
         return out_u, out_i, out_s
-    rows_per_chunk = max(1, chunk_cells // max(1, n_items))
-    d = item_vecs.shape[1]
-    for start in range(0, user_vecs.shape[0], rows_per_chunk):
-        u = user_vecs[start:start + rows_per_chunk]
-        scores = u @ item_vecs.T
-        kth = np.partition(scores, n_items - kk, axis=1)[:, n_items - kk]
-        bound = kth - np.abs(kth) * _NEAR_TIE - 1e-12
-        r_idx, c_idx = np.nonzero(scores >= bound[:, None])
+    lengths = np.sqrt((item_vecs * item_vecs).sum(axis=1))
+    longest = np.argsort(-lengths, kind="stable")
+    item_ids, item_vecs, item_order = item_ids[longest], item_vecs[longest], item_order[longest]
+    for start in range(0, user_vecs.shape[0], user_rows):
+        u = user_vecs[start:start + user_rows]
+        r_idx, c_idx, _ = candidates(u, item_vecs, lengths[longest], kk)
         exact = np.zeros(r_idx.shape[0], dtype=np.float64)
-        for j in range(d):
+        for j in range(item_vecs.shape[1]):
             exact += u[r_idx, j] * item_vecs[c_idx, j]
         order = np.lexsort((item_order[c_idx], -exact, r_idx))
         r_sorted, c_sorted, s_sorted = r_idx[order], c_idx[order], exact[order]
@@ -105,11 +130,11 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int = 100, user_col: str
     cores = max(1, spark.sparkContext.defaultParallelism)
     n_user_blocks = max(1, math.ceil(n_users / user_block_rows),
                         min(math.ceil(cores / n_item_blocks), math.ceil(n_users / min_user_block)))
-    u_rep = u.select("user", "features",
-                     F.pmod(F.xxhash64("user"), F.lit(n_user_blocks)).alias("ub"),
+    # Both sides' keys must have one type: Spark places an int and an equal long differently.
+    block = lambda column, blocks: F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
+    u_rep = u.select("user", "features", block("user", n_user_blocks).alias("ub"),
                      F.explode(F.sequence(F.lit(0), F.lit(n_item_blocks - 1))).alias("ib"))
-    i_rep = i.select("item", "features",
-                     F.pmod(F.xxhash64("item"), F.lit(n_item_blocks)).alias("ib"),
+    i_rep = i.select("item", "features", block("item", n_item_blocks).alias("ib"),
                      F.explode(F.sequence(F.lit(0), F.lit(n_user_blocks - 1))).alias("ub"))
     user_type = u.schema["user"].dataType
     item_type = i.schema["item"].dataType

@@ -1,6 +1,8 @@
 import numpy as np
 
-from encore.operators.factors import score_pairs, top_k_by_dot
+import pytest
+
+from encore.operators.factors import candidates, score_pairs, top_k_by_dot
 
 
 def _brute(users, items, k):
@@ -18,7 +20,17 @@ def _brute(users, items, k):
     return out
 
 
-def test_top_k_matches_brute_force_with_ties(spark):
+@pytest.fixture(params=["true", "false"])
+def merged_partitions(spark, request):
+    """With and without merging of small shuffle partitions, which hides misplaced keys."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_top_k_matches_brute_force_with_ties(spark, merged_partitions):
     rng = np.random.default_rng(5)
     users = [(u, rng.integers(-3, 4, 4).astype(float).tolist()) for u in range(30)]
     # integer-valued vectors make exact ties common; ids include mixed case and accents
@@ -34,6 +46,21 @@ def test_top_k_matches_brute_force_with_ties(spark):
     assert got == _brute(users, items, 10)
 
 
+def test_short_items_are_skipped_without_changing_the_best():
+    draw = np.random.default_rng(3)
+    users, items = draw.normal(size=(200, 8)), draw.normal(size=(20_000, 8)) * draw.pareto(1.5, (20_000, 1))
+    users[0] = 0
+    lengths = np.linalg.norm(items, axis=1)
+    order = np.argsort(-lengths)
+    user, item, products = candidates(users[1:], items[order], lengths[order], 10)
+    scores = users[1:] @ items[order].T
+    for u in range(199):
+        own = item[user == u]
+        assert set(np.argsort(-scores[u])[:10]) <= set(own) and len(own) < 20
+    assert products < 0.3 * scores.size
+    assert len(candidates(users[:1], items[order], lengths[order], 10)[0]) == 20_000  # all tie at 0
+
+
 def test_score_pairs_nulls_and_lengths(spark):
     pairs = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (1, "zz")], "user_id long, track_id string")
     users = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0])], "user_id long, features array<float>")
