@@ -16,6 +16,8 @@ value.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,3 +121,15 @@ def pick_best(results: DataFrame, metric: str = "map", position: str = "grid_pos
     """
     w = Window.orderBy(F.round(F.col(metric), 12).desc_nulls_last(), F.col(position).asc())
     return results.withColumn(flag, F.row_number().over(w) == 1)
+
+
+def compare_lists(lists: dict[str, DataFrame], pairs: DataFrame, k: int, item: str,
+                  user: str = USER) -> DataFrame:
+    """One row per model: map, precision_at_k and n_users over every user of ``pairs``.
+
+    ``lists`` has each model's ranked rows (user, item, rank), or (item, rank) for a list that
+    all users share. Users without a list score 0, so ``n_users`` is equal on all rows.
+    """
+    rows = [summarize_metrics(per_user_metrics(recs, pairs, None, k, item, user, shared_list=user not in recs.columns))
+            .select(F.lit(model).alias("model"), "*") for model, recs in lists.items()]
+    return reduce(DataFrame.unionByName, rows)

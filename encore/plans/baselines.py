@@ -294,7 +294,7 @@ def tune_listen_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return met.pick_best(res.select("beta", "grid_position", "map"))
 
 
-def _standin_lists(counts: DataFrame, k: int) -> DataFrame:
+def most_played_lists(counts: DataFrame, k: int) -> DataFrame:
     from pyspark.sql import Window
     w = Window.partitionBy(USER).orderBy(F.col("num_listens").desc(), F.col(ITEM).asc())
     return (counts.withColumn("rank", F.row_number().over(w))
@@ -305,7 +305,7 @@ def _standin_per_user(spark: SparkSession, data_dir: str, k: int = 100) -> DataF
     """Per-user metrics of each training user's own most-played tracks as the list."""
     index = inputs.training_index(spark, data_dir)
     counts = resolved_pair_counts(inputs.listens(spark, data_dir), index)
-    lists = _standin_lists(counts, k)
+    lists = most_played_lists(counts, k)
     pairs = heldout_label_pairs(inputs.listens_test(spark, data_dir), index)
     return met.per_user_metrics(lists, pairs, None, k, ITEM)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from encore.plans import (approximate, baselines, catalogue, factors, matrix, models, profile,
+from encore.plans import (approximate, baselines, catalogue, comparisons, factors, matrix, models, profile,
                           ratings, splits, streams, warp)
 
 JOBS = {
@@ -59,6 +59,13 @@ JOBS = {
     "score_heldout_pairs": factors.score_heldout_pairs,
     "evaluate_factor_recs": factors.evaluate_factor_recs,
     "compare_models": factors.compare_models,
+    "similar_tracks": factors.similar_tracks,
+    "popularity_aging": baselines.popularity_aging,
+    "compare_all_models": comparisons.compare_all_models,
+    "evaluate_ratings_heldout": comparisons.evaluate_ratings_heldout,
+    "model_difference_intervals": comparisons.model_difference_intervals,
+    "publish_recommendations": comparisons.publish_recommendations,
+    "user_activity_buckets": profile.user_activity_buckets,
     "implicit_feedback": models.implicit_feedback,
     "fit_als_explicit": models.fit_als_explicit,
     "fit_als_implicit": models.fit_als_implicit,
@@ -68,6 +75,7 @@ JOBS = {
     "tune_als_grid": models.tune_als_grid,
     "fit_warp": warp.fit_warp,
     "evaluate_warp": warp.evaluate_warp,
+    "evaluate_warp_ratings": warp.evaluate_warp_ratings,
     "approx_item_listeners": approximate.approx_item_listeners,
     "approx_top_tracks": approximate.approx_top_tracks,
     "approx_item_count_quantiles": approximate.approx_item_count_quantiles,

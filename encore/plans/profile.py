@@ -198,3 +198,20 @@ def cold_start_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out users with their training and held-out row counts and a cold flag."""
     return prof.cold_start_users(inputs.listens(spark, data_dir),
                                  inputs.listens_test(spark, data_dir))
+
+
+USER_ACTIVITY_BUCKETS_SQL = """
+SELECT CAST(length(bin(n)) - 1 AS INTEGER) AS bucket, count(*) AS n_users, CAST(sum(n) AS BIGINT) AS n_listens,
+       min(n) AS min_listens, max(n) AS max_listens
+FROM (SELECT count(*) AS n FROM listens WHERE user_id IS NOT NULL GROUP BY user_id) GROUP BY bucket
+"""
+
+
+def user_activity_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and their listens by activity; bucket b holds users with 2^b to 2^(b+1) - 1 listens."""
+    per_user = (inputs.listens(spark, data_dir).where("user_id IS NOT NULL").groupBy("user_id")
+                .agg(F.count("*").alias("n")))
+    # The number of binary digits is exact where a logarithm could round.
+    return per_user.groupBy((F.length(F.bin("n")) - 1).alias("bucket")).agg(
+        F.count("*").alias("n_users"), F.sum("n").alias("n_listens"), F.min("n").alias("min_listens"),
+        F.max("n").alias("max_listens"))
