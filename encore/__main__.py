@@ -5,7 +5,7 @@ Runs one job over the tables in DIR. With ``--out`` the result is written as Par
 side under ``OUT/train`` and ``OUT/validation``; clean_listens writes ``OUT/clean`` and
 ``OUT/quarantine`` and reports rows per outcome. Row counts of the inputs read and of every
 written table are printed, so each preparation step reports its before and after.
-Without ``--out`` the first rows are shown.
+Without ``--out`` the first rows are shown. Streaming jobs go on from ``--resume-dir``.
 """
 
 from __future__ import annotations
@@ -26,12 +26,15 @@ def main(argv=None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--data-dir", required=True)
     parser.add_argument("--out")
+    parser.add_argument("--resume-dir", help="for streaming jobs: the folder in which an earlier run stopped, or a new one")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"encore-{args.job}").getOrCreate()
     report = {"job": args.job,
               "listens_rows": read_listens(spark, table_path(args.data_dir, "listens")).count()}
-    result = JOBS[args.job](spark, args.data_dir)
+    if args.resume_dir and not args.job.startswith("stream_"):
+        parser.error("--resume-dir is for streaming jobs")
+    result = JOBS[args.job](spark, args.data_dir, *([args.resume_dir] if args.resume_dir else []))
     if not args.out:
         result.show(args.show, truncate=False)
     else:

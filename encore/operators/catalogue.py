@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import canonical_track_id
-from encore.operators.ranking import key_ranks
+from encore.operators.ranking import dense_key_ids, key_ranks
+from encore.session import checkpoint
 
 MSID = "recording_msid"
 MBID = "recording_mbid"
@@ -45,6 +46,24 @@ def reindex_catalogue(snapshot: DataFrame, index: DataFrame) -> DataFrame:
     return snapshot.select(MSID).join(index_columns(index), MSID, "inner")
 
 
+def refresh_index(index: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """``index`` with the new msids of a later snapshot, and no number changed.
+
+    One row per distinct (recording_msid, track_id) with reindex_int and is_new. Known msids keep
+    their rows whatever the snapshot says of them. A track_id that the index lacks gets the next
+    free number, in byte order. Refreshing the result with the same snapshot adds nothing.
+    """
+    marked = index if "is_new" in index.columns else index.withColumn("is_new", F.lit(False))
+    known = checkpoint(marked.select(MSID, "track_id", "reindex_int", "is_new").distinct())
+    added = checkpoint(snapshot.select(MSID, canonical_track_id(MBID, MSID).alias("track_id")).distinct()
+                       .join(known, MSID, "left_anti"))
+    numbers = known.select("track_id", "reindex_int").distinct()
+    last = known.agg(F.coalesce(F.max("reindex_int"), F.lit(0))).first()[0]
+    fresh = dense_key_ids(added.join(numbers, "track_id", "left_anti"), "track_id", "reindex_int")
+    numbers = numbers.unionByName(fresh.withColumn("reindex_int", F.col("reindex_int") + F.lit(last + 1)))
+    return known.unionByName(added.join(numbers, "track_id").withColumn("is_new", F.lit(True)))
+
+
 def catalogue_coverage(snapshot: DataFrame, index: DataFrame) -> DataFrame:
     """Classify each snapshot msid as 'known', 'changed' or 'new' against the index.
 

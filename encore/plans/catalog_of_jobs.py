@@ -59,6 +59,8 @@ JOBS = {
     "score_heldout_pairs": factors.score_heldout_pairs,
     "evaluate_factor_recs": factors.evaluate_factor_recs,
     "compare_models": factors.compare_models,
+    "refresh_catalogue_index": catalogue.refresh_catalogue_index,
+    "trailing_listeners": approximate.trailing_listeners,
     "similar_tracks": factors.similar_tracks,
     "popularity_aging": baselines.popularity_aging,
     "compare_all_models": comparisons.compare_all_models,

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import catalogue as cat
 from encore.plans import inputs
+from encore.session import new_work_dir
+from encore.sources import VersionedTable
 
 INDEXED_CATALOGUE_SQL = """
 WITH t AS (SELECT *, coalesce(recording_mbid, recording_msid) AS track_id FROM tracks)
@@ -20,6 +22,18 @@ SELECT s.recording_msid, i.track_id, i.reindex_int
 FROM tracks_test s JOIN idx i ON s.recording_msid = i.recording_msid
 """
 
+REFRESHED_INDEX_SQL = f"""
+WITH idx AS (SELECT DISTINCT recording_msid, track_id, reindex_int FROM ({INDEXED_CATALOGUE_SQL})),
+added AS (SELECT DISTINCT recording_msid, coalesce(recording_mbid, recording_msid) AS track_id FROM tracks_test
+          WHERE recording_msid NOT IN (SELECT recording_msid FROM idx)),
+fresh AS (SELECT track_id, (SELECT coalesce(max(reindex_int), 0) FROM idx) + row_number() OVER (ORDER BY track_id) AS n
+          FROM (SELECT DISTINCT track_id FROM added WHERE track_id NOT IN (SELECT track_id FROM idx)))
+SELECT *, false AS is_new FROM idx
+UNION ALL
+SELECT recording_msid, track_id, CAST(coalesce(n, (SELECT min(reindex_int) FROM idx WHERE idx.track_id = added.track_id)) AS INTEGER), true
+FROM added LEFT JOIN fresh USING (track_id)
+"""
+
 CATALOGUE_COVERAGE_SQL = f"""
 WITH idx AS ({INDEXED_CATALOGUE_SQL}),
 new AS (SELECT recording_msid, min(coalesce(recording_mbid, recording_msid)) AS new_track_id
@@ -105,3 +119,12 @@ def index_heldout_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out listens with the training catalogue's columns and index attached."""
     return cat.attach_index(inputs.listens_test(spark, data_dir),
                             inputs.training_index(spark, data_dir))
+
+
+def refresh_catalogue_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training index with the later snapshot's new tracks, published as a new version of the
+    table that first held the training index alone."""
+    table = VersionedTable(spark, new_work_dir(spark, "catalogue-index"))
+    table.publish(cat.index_columns(inputs.training_index(spark, data_dir)))
+    table.publish(cat.refresh_index(table.read(), inputs.tracks_test(spark, data_dir)))
+    return table.read()

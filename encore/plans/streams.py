@@ -1,4 +1,8 @@
-"""Streaming jobs run over a listen table until they have caught up with it."""
+"""Streaming jobs run over a listen table until they have caught up with it.
+
+Each job keeps its tables and its place in the stream in the folder ``out``. Given the same
+folder again, it goes on where it stopped; without one it starts in a new folder.
+"""
 
 from __future__ import annotations
 
@@ -16,30 +20,30 @@ WHERE user_id IS NOT NULL AND recording_msid IS NOT NULL
 """
 
 
-def stream_ingest_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_listens(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stream the listens through validation and deduplication; return the clean table."""
-    out = new_work_dir(spark, "ingest")
+    out = out or new_work_dir(spark, "ingest")
     st.ingest_listens(spark, table_path(data_dir, "listens"), out)
     return st.read_ingested(spark, out, "clean")
 
 
-def stream_item_listener_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_item_listener_stats(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stream the listens and return the per-msid statistics once caught up."""
-    out = new_work_dir(spark, "item-stats")
+    out = out or new_work_dir(spark, "item-stats")
     st.item_listener_stats_stream(spark, table_path(data_dir, "listens"), out)
     return st.read_item_listener_stats(spark, out)
 
 
-def stream_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_tracks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stream the listens and return the published top 100 once caught up."""
-    out = new_work_dir(spark, "top-tracks")
+    out = out or new_work_dir(spark, "top-tracks")
     st.top_tracks_stream(spark, table_path(data_dir, "listens"), out)
     return st.read_top_tracks(spark, out)
 
 
-def stream_ratings_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ratings_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stream the listens into incrementally refreshed ratings; return the current table."""
-    out = new_work_dir(spark, "ratings")
+    out = out or new_work_dir(spark, "ratings")
     st.ratings_refresh_stream(spark, table_path(data_dir, "listens"),
                               table_path(data_dir, "tracks"), out)
     return st.read_refreshed_ratings(spark, out)

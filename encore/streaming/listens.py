@@ -13,15 +13,18 @@ Running state stays in Spark's distributed state store (counts per msid, first-s
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.functions import utc_date
 from encore.operators.catalogue import index_catalogue
 from encore.operators.profile import LISTEN_COLUMNS, ranked_top, rejection_reason
 from encore.operators.ratings import ratings_from_pairs
 from encore.sources import LISTENS_SCHEMA, StageStore, read_tracks
-from encore.sources.store import _fs_and_path
+from encore.sources.store import _fs_and_path, path_exists
 from encore.session import checkpoint
 
 MSID = "recording_msid"
@@ -51,25 +54,41 @@ def _run(writer, available_now: bool):
     return writer.start()
 
 
-def ingest_listens(spark: SparkSession, source: str, out_root: str, watermark: str = "1 hour",
+def _append_new(spark: SparkSession, path: str):
+    """foreachBatch body: append the rows of a batch that the table at ``path`` does not hold yet.
+
+    Exact repeats share submitted_at, so a batch is compared with the stored rows of its own days
+    only. However late a row arrives, it is kept. A batch that is repeated after a failure finds
+    what it had written and adds the rest.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        day = F.coalesce(utc_date("submitted_at"), F.lit("1970-01-01").cast("date"))
+        new = checkpoint(batch.select(*LISTEN_COLUMNS).dropDuplicates().withColumn("day", day))
+        if path_exists(spark, path):
+            days = [row["day"] for row in new.select("day").distinct().collect()]  # calendar days
+            stored = _read_clean(spark, path).where(F.col("day").isin(days)).alias("stored")
+            same = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in ["day", *LISTEN_COLUMNS]]
+            new = new.alias("new").join(stored, same, "left_anti")
+        new.write.mode("append").partitionBy("day").parquet(path)
+    return handle
+
+
+def _read_clean(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(T.StructType([*LISTENS_SCHEMA.fields, T.StructField("day", T.DateType())])).parquet(path)
+
+
+def ingest_listens(spark: SparkSession, source: str, out_root: str,
                    max_files_per_trigger: int | None = None, available_now: bool = True):
     """Validate arriving listens, quarantine rejects and append each distinct clean row once.
 
-    Exact repeats share submitted_at, so deduplicating on all four columns with a
-    watermark on submitted_at keeps state bounded by the watermark delay. Returns the
-    two streaming queries (clean, quarantine); outputs are ``<out_root>/clean`` and
-    ``<out_root>/quarantine``.
+    Returns the two streaming queries (clean, quarantine); outputs are ``<out_root>/clean``, by
+    day of submission, and ``<out_root>/quarantine``.
     """
-    stream = listen_stream(spark, source, max_files_per_trigger).withColumn(
-        "reason", rejection_reason())
-    clean = (stream.where(F.col("reason").isNull()).select(*LISTEN_COLUMNS)
-             .withWatermark("submitted_at", watermark)
-             .dropDuplicates(LISTEN_COLUMNS))
-    rejected = stream.where(F.col("reason").isNotNull())
-    q_clean = _run(clean.writeStream.format("parquet").outputMode("append")
+    stream = listen_stream(spark, source, max_files_per_trigger).withColumn("reason", rejection_reason())
+    q_clean = _run(stream.where(F.col("reason").isNull()).writeStream
                    .option("checkpointLocation", f"{out_root}/_checkpoints/clean")
-                   .option("path", f"{out_root}/clean"), available_now)
-    q_rejected = _run(rejected.writeStream.format("parquet").outputMode("append")
+                   .foreachBatch(_append_new(spark, f"{out_root}/clean")), available_now)
+    q_rejected = _run(stream.where(F.col("reason").isNotNull()).writeStream.format("parquet").outputMode("append")
                       .option("checkpointLocation", f"{out_root}/_checkpoints/quarantine")
                       .option("path", f"{out_root}/quarantine"), available_now)
     return q_clean, q_rejected
@@ -77,8 +96,11 @@ def ingest_listens(spark: SparkSession, source: str, out_root: str, watermark: s
 
 def read_ingested(spark: SparkSession, out_root: str, side: str = "clean") -> DataFrame:
     """The clean table (or quarantine) written by ``ingest_listens``."""
-    extra = [] if side == "clean" else [T.StructField("reason", T.StringType())]
-    schema = T.StructType([*LISTENS_SCHEMA.fields, *extra])
+    if side == "clean":
+        if not path_exists(spark, f"{out_root}/clean"):  # nothing has arrived yet
+            return spark.createDataFrame([], LISTENS_SCHEMA)
+        return _read_clean(spark, f"{out_root}/clean").select(*LISTEN_COLUMNS)
+    schema = T.StructType([*LISTENS_SCHEMA.fields, T.StructField("reason", T.StringType())])
     return spark.read.schema(schema).parquet(f"{out_root}/{side}")
 
 
@@ -209,7 +231,8 @@ def ratings_refresh_stream(spark: SparkSession, source: str, tracks_path: str, o
     touched users' counts from the latest compaction and later deltas, reading only the
     touched buckets (partition pruning); recompute those users' ratings and commit them
     with the list of touched users. Every ``compact_every`` batches the deltas are merged
-    into a new compaction, so the files a batch reads stay bounded. A user's current
+    into a new compaction and the current ratings into a snapshot, so the files that a batch or
+    a reader opens stay bounded. A user's current
     ratings are those of the latest batch that touched the user, so rows that stop
     qualifying disappear.
     """
@@ -264,6 +287,7 @@ def ratings_refresh_stream(spark: SparkSession, source: str, tracks_path: str, o
                 counts_since(tag).groupBy(USER, ITEM, "_ub")
                 .agg(F.sum("num_listens").cast("long").alias("num_listens"))
                 .repartition("_ub")), ["_ub"])
+            store.stage(f"snapshot-{tag}", lambda: _current_ratings(spark, store, tag))
 
     writer = (listen_stream(spark, source, max_files_per_trigger).writeStream
               .option("checkpointLocation", f"{out_root}/_checkpoints/ratings")
@@ -271,19 +295,29 @@ def ratings_refresh_stream(spark: SparkSession, source: str, tracks_path: str, o
     return _run(writer, available_now)
 
 
+def _current_ratings(spark: SparkSession, store: StageStore, upto: str = "~") -> DataFrame:
+    """For each user, the rows of the latest batch up to ``upto`` that touched the user: the last
+    snapshot, but for users of later batches."""
+    snapshots = [(n[len("snapshot-"):], p) for n, p in store.committed_stages("snapshot-") if n[len("snapshot-"):] <= upto]
+    since, current = snapshots[-1][0] if snapshots else "", None
+    if snapshots:
+        current = spark.read.parquet(snapshots[-1][1])
+
+    def later(prefix: str) -> DataFrame | None:
+        parts = [spark.read.parquet(path).withColumn("_batch", F.lit(name[len(prefix):]))
+                 for name, path in store.committed_stages(prefix) if since < name[len(prefix):] <= upto]
+        return reduce(DataFrame.unionByName, parts) if parts else None
+    touched, rated = later("touched-"), later("ratings-")
+    if touched is not None and rated is not None:
+        latest = touched.groupBy(USER).agg(F.max("_batch").alias("_batch"))
+        rows = rated.join(latest, [USER, "_batch"]).drop("_batch")
+        current = rows if current is None else current.join(latest, USER, "left_anti").unionByName(rows)
+    if current is None:
+        current = spark.createDataFrame([], "user_id bigint, reindex_int int, num_listens bigint, "
+                                            "total_listens bigint, rating double, scaled_rating double")
+    return current.select(USER, ITEM, "num_listens", "total_listens", "rating", "scaled_rating")
+
+
 def read_refreshed_ratings(spark: SparkSession, out_root: str) -> DataFrame:
-    """Current ratings: for each user, the rows of the latest batch that touched the user."""
-    store = StageStore(spark, out_root)
-    touched = [spark.read.parquet(p).withColumn("_batch", F.lit(name[len("touched-"):]))
-               for name, p in store.committed_stages("touched-")]
-    rated = [spark.read.parquet(p).withColumn("_batch", F.lit(name[len("ratings-"):]))
-             for name, p in store.committed_stages("ratings-")]
-    if not touched or not rated:
-        return spark.createDataFrame([], "user_id bigint, reindex_int int, num_listens bigint, "
-                                         "total_listens bigint, rating double, scaled_rating double")
-    from functools import reduce
-    latest = (reduce(DataFrame.unionByName, touched).groupBy(USER)
-              .agg(F.max("_batch").alias("_batch")))
-    rows = reduce(DataFrame.unionByName, rated)
-    return (rows.join(latest, [USER, "_batch"], "inner")
-            .select(USER, ITEM, "num_listens", "total_listens", "rating", "scaled_rating"))
+    """Current ratings of ``ratings_refresh_stream``; reads one snapshot and the batches since."""
+    return _current_ratings(spark, StageStore(spark, out_root))

@@ -106,3 +106,32 @@ def test_ratings_refresh_survives_batches_without_known_tracks(spark, scratch):
         st.ratings_refresh_stream(spark, source, tracks, out, max_files_per_trigger=1, user_buckets=4, compact_every=1)
     want = build_ratings(listens_df(spark, rows), index_catalogue(read_tracks(spark, tracks)))
     assert _rows(st.read_refreshed_ratings(spark, out)) == _rows(want.select(*st.read_refreshed_ratings(spark, out).columns))
+
+
+def test_late_and_resent_rows_are_kept_once(spark, scratch):
+    rows = [(user, "0" * 8 + "-0000-0000-0000-" + f"{k:012}", *times) for k, (user, _, *times) in enumerate(listen_rows()[:9])]
+    old = [(7, rows[0][1], rows[0][2], rows[0][3].replace(year=2012)), (7, rows[0][1], rows[0][2], None)]
+    source, out = os.path.join(scratch, "incoming"), os.path.join(scratch, "ingest")
+    assert st.read_ingested(spark, out).count() == 0
+    paths = [os.path.join(scratch, f"staging-{i}") for i in range(3)]
+    # The second batch comes years late and repeats earlier rows; the third repeats all.
+    for upto, part in enumerate((rows, old + rows[:4] + old, rows + old), 1):
+        listens_df(spark, part).coalesce(1).write.parquet(paths[upto - 1])
+        _publish(paths, upto, source)
+        st.ingest_listens(spark, source, out, max_files_per_trigger=1)
+        assert _rows(st.read_ingested(spark, out)) == Counter(tuple(r) for r in listens_df(spark, rows + old * (upto > 1)).collect())
+
+
+def test_refreshed_ratings_read_a_bounded_number_of_tables(spark, scratch):
+    rows, paths = listen_rows(), []
+    tracks, source, out = (os.path.join(scratch, name) for name in ("tracks", "incoming", "ratings"))
+    tracks_df(spark).write.parquet(tracks)
+    for i in range(7):
+        paths.append(os.path.join(scratch, f"staging-{i}"))
+        listens_df(spark, rows[3 * i:3 * i + 3]).coalesce(1).write.parquet(paths[-1])
+    _publish(paths, 7, source)
+    st.ratings_refresh_stream(spark, source, tracks, out, max_files_per_trigger=1, user_buckets=2, compact_every=3)
+    current = st.read_refreshed_ratings(spark, out)
+    assert len({name.rsplit("/attempt", 1)[0] for name in current.inputFiles()}) <= 1 + 2
+    want = build_ratings(listens_df(spark, rows[:21]), index_catalogue(read_tracks(spark, tracks)))
+    assert _rows(current) == _rows(want.select(*current.columns))
