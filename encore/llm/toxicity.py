@@ -16,15 +16,16 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.llm.text import BYTES_FOLDED, Chunk, Spans, _hash_ranges, chunks, mix, words
+from encore.session import checkpoint, default_parallelism
 
 MAX_DOCS = 3000      # labelled documents per class that the model learns from
-MAX_CHARS = 20_000   # characters of each of them
 STARTS = (3, 4, 5)   # bytes of a word's beginnings
 MIN_ODDS = 20.0      # how much more often toxic documents hold a telling word
 NEAR = 4             # words learned from around one with a telling feature; the rest are alike
@@ -110,11 +111,11 @@ def _text_starts(found: Spans) -> np.ndarray:
     return starts[:-1]
 
 
-def _tells(bad: np.ndarray, clean: np.ndarray, toxic: np.ndarray, features: int) -> np.ndarray:
-    """Whether features in ``bad`` toxic and ``clean`` clean texts mark toxic ones."""
-    odds = ((bad + 0.5) / toxic.sum()) / ((clean + 0.5) / (~toxic).sum())
+def _tells(bad: np.ndarray, clean: np.ndarray, texts: int, toxic: int, features: int) -> np.ndarray:
+    """Whether features in ``bad`` of the ``toxic`` texts and ``clean`` of the others mark toxic ones."""
+    odds = ((bad + 0.5) / toxic) / ((clean + 0.5) / (texts - toxic))
     # Of so many features some fall on toxic texts by chance; these must be beyond that.
-    chance = bad * np.log(len(toxic) / toxic.sum())
+    chance = bad * np.log(texts / toxic)
     return (chance >= np.log(features) + 2) & (odds >= MIN_ODDS)
 
 
@@ -129,10 +130,9 @@ def _apart(slots: np.ndarray, owner: np.ndarray, before: np.ndarray, after: np.n
     return np.bincount(slots[kept], minlength=count)
 
 
-def _telling(column: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Features that toxic texts hold far more often than clean ones, ascending, the number of
-    clean texts with each, and the number of all features."""
-    seen, owners = [], []
+def _count_features(column: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(features, texts with each, toxic texts with each) of some texts, features ascending."""
+    seen, owners = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
     for chunk in chunks(column):
         found, marks = features(chunk)
         mark, owner = marks.ravel(), np.repeat(found.text_index() + chunk.first, marks.shape[1])
@@ -141,47 +141,66 @@ def _telling(column: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarra
         new = np.append(True, (mark[1:] != mark[:-1]) | (owner[1:] != owner[:-1]))[:len(mark)]
         seen.append(mark[new])
         owners.append(toxic[owner[new]])
-    seen, owners = np.concatenate(seen), np.concatenate(owners)
-    order = np.argsort(seen)
-    seen, owners = seen[order], owners[order]
-    first = np.flatnonzero(np.append(True, seen[1:] != seen[:-1])[:len(seen)])
-    if not len(first):
-        return seen, first, 0
-    names, texts, bad = seen[first], np.diff(np.append(first, len(seen))), np.add.reduceat(owners.astype(int), first)
-    telling = _tells(bad, texts - bad, toxic, len(names)) & (names != 0)
-    return names[telling], (texts - bad)[telling], len(names)
+    names, which, texts = np.unique(np.concatenate(seen), return_inverse=True, return_counts=True)
+    return names, texts, np.bincount(which[np.concatenate(owners)], minlength=len(names))
+
+
+class Near(NamedTuple):
+    """Words around those with a telling feature, in reading order: their features' places among
+    the telling ones (-1: none), text, whether a run starts there, and the words beside them."""
+
+    known: np.ndarray
+    owner: np.ndarray
+    starts: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+
+
+def _near_words(column: pa.Array, names: np.ndarray) -> Near:
+    model, parts = _untrained(names), []
+    for chunk in chunks(column if len(column) else pa.array([""])):
+        found, marks = features(chunk)
+        known, owner = model.known(marks), found.text_index()
+        # Texts are set apart, so that none reaches into the next.
+        place = np.arange(len(owner)) + 2 * NEAR * owner
+        tells = np.zeros(place.max(initial=0) + 1, bool)
+        tells[place] = (known >= 0).any(1)
+        near = np.flatnonzero(np.convolve(tells, np.ones(2 * NEAR + 1), "full")[NEAR:-NEAR][place] > 0)
+        breaks = np.append(True, (np.diff(near) > 1) | (np.diff(owner[near]) > 0))[:len(near)]
+        word = np.concatenate([np.zeros(1, np.uint64), marks[:, -1], np.zeros(1, np.uint64)])
+        parts.append((known[near], owner[near] + chunk.first, breaks, word[near], word[near + 2]))
+    return Near(*map(np.concatenate, zip(*parts)))
+
+
+def _untrained(names: np.ndarray) -> Tagger:
+    return Tagger(names, np.zeros(len(names)), -2.0, np.log([[0.99, 0.01], [0.5, 0.5]]), np.log([0.99, 0.01]))
 
 
 def learn(texts: list[str | None], toxic: np.ndarray) -> Tagger:
-    """Fit the tagger to whole-text labels (1: toxic). Copies of a text count once."""
-    pairs, first = np.log([[0.99, 0.01], [0.5, 0.5]]), np.log([0.99, 0.01])
-    empty = Tagger(np.zeros(0, np.uint64), np.zeros(0), -2.0, pairs, first)
+    """Fit the tagger to texts in memory and their labels (1: toxic). Copies of a text count once."""
     distinct = dict.fromkeys(zip(texts, (np.asarray(toxic) == 1).tolist()))
-    texts, toxic = [t for t, _ in distinct], np.array([y for _, y in distinct], bool)
-    column = pa.array(texts, pa.string())
+    toxic, column = np.array([y for _, y in distinct], bool), pa.array([t for t, _ in distinct], pa.string())
     if not toxic.any() or toxic.all():
-        return empty
-    names, clean, features_seen = _telling(column, toxic)
+        return _untrained(np.zeros(0, np.uint64))
+    names, held, bad = _count_features(column, toxic)
+    telling = _tells(bad, held - bad, len(toxic), toxic.sum(), max(1, len(names))) & (names != 0)
+    return train(names[telling], (held - bad)[telling], len(names), _near_words(column, names[telling]), toxic)
+
+
+def train(names: np.ndarray, clean: np.ndarray, features_seen: int, near: Near, toxic: np.ndarray) -> Tagger:
+    """Fit the tagger to the words near telling features ``names``, which ``clean`` clean texts
+    hold. ``toxic`` has the label of every text, those without such words included."""
+    empty = _untrained(np.zeros(0, np.uint64))
     if not len(names):
         return empty
-    model = empty._replace(hashes=names, weights=np.zeros(len(names)))
-    parts = []
-    for chunk in chunks(column):
-        found, marks = features(chunk)
-        if not len(marks):
-            continue
-        known, owner = model.known(marks), found.text_index() + chunk.first
-        near = np.flatnonzero(np.convolve((known >= 0).any(1), np.ones(2 * NEAR + 1), "full")[NEAR:-NEAR] > 0)
-        breaks = np.append(True, (np.diff(near) > 1) | (np.diff(owner[near]) > 0))[:len(near)]
-        word = np.concatenate([np.zeros(1, np.uint64), marks[:, -1], np.zeros(1, np.uint64)])
-        parts.append((known[near], owner[near], breaks, word[near], word[near + 2]))
-    known, owner, starts, before, after = map(np.concatenate, zip(*parts))
+    pairs, first = empty.pairs, empty.first
+    known, owner, starts, before, after = near
     places, columns = np.nonzero(known >= 0)
     slots = known[places, columns]
     bad = toxic[owner[places]]
     at = places[bad]
     apart = _apart(slots[bad], owner[at], before[at], after[at], len(names))
-    used = np.append(_tells(apart, clean, toxic, features_seen), False)
+    used = np.append(_tells(apart, clean, len(toxic), toxic.sum(), features_seen), False)
     if not used.any():
         return empty
     known = np.where(used, np.cumsum(used) - 1, -1)[known]
@@ -207,7 +226,7 @@ def learn(texts: list[str | None], toxic: np.ndarray) -> Tagger:
         two = (two / two.sum((1, 2), keepdims=True)).sum(0)
         expected = np.concatenate([np.bincount(slots, p[places, 1], len(used)), [p[:, 1].sum()],
                                    two.ravel(), p[starts].sum(0)])
-        slope = (goal - expected) / len(texts) - DECAY * theta
+        slope = (goal - expected) / len(toxic) - DECAY * theta
         squares += slope ** 2
         theta = theta + RATE * slope / np.sqrt(squares)
     return model._replace(weights=theta[:len(used)], bias=theta[len(used)],
@@ -226,9 +245,49 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS) -> Tagger:
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     draw = lambda kind: usable.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     chosen = F.broadcast(draw(1).unionByName(draw(0)))  # two rows per document allowed, at most
-    sample = (docs.select("doc_id", F.substring("text", 1, MAX_CHARS).alias("text"))
-              .join(chosen, "doc_id").dropDuplicates(["doc_id"]).toPandas().sort_values("doc_id"))
-    return learn(sample["text"].tolist(), sample["toxic"].to_numpy())
+    # Whole texts stay in the tasks; the driver gets counts and the words near telling ones.
+    sample = checkpoint(docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id"])
+                        .select("text", (F.col("toxic") == 1).alias("toxic")).distinct()
+                        .withColumn("owner", F.xxhash64("text", "toxic"))
+                        .repartition(default_parallelism(docs.sparkSession), "owner"))
+    labels = sample.select("owner", "toxic").toPandas().sort_values("owner")
+    toxic, owners = labels["toxic"].to_numpy(bool), labels["owner"].to_numpy(np.int64)
+    if not toxic.any() or toxic.all():
+        return _untrained(np.zeros(0, np.uint64))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, held, bad = _count_features(batch.column(0), batch.column(1).to_numpy(zero_copy_only=False))
+            yield pa.record_batch([pa.array(names.view(np.int64)), pa.array(held), pa.array(bad)], ["name", "held", "bad"])
+
+    counted = checkpoint(sample.select("text", "toxic").mapInArrow(count, "name long, held long, bad long")
+                         .groupBy("name").agg(F.sum("held").alias("held"), F.sum("bad").alias("bad")))
+    seen = counted.count()
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            tells = _tells(rows["bad"], rows["held"] - rows["bad"], len(toxic), toxic.sum(), seen)
+            yield rows[tells & (rows["name"] != 0)]
+
+    telling = counted.mapInPandas(choose, counted.schema).toPandas()
+    names = telling["name"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(names)
+    names, clean = names[order], (telling["held"] - telling["bad"]).to_numpy(np.int64)[order]
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = _near_words(batch.column(0), names)
+            columns = {"owner": batch.column(1).to_numpy()[near.owner], "place": np.arange(len(near.owner)), "starts": near.starts,
+                       "before": near.before.view(np.int64), "after": near.after.view(np.int64)}
+            columns |= {f"known{k}": near.known[:, k].astype(np.int64) for k in range(len(STARTS) + 1)}
+            yield pa.record_batch({name: pa.array(values) for name, values in columns.items()})
+
+    kinds = "owner long, place long, starts boolean, before long, after long"
+    rows = (sample.select("text", "owner").mapInArrow(gather, kinds + "".join(f", known{k} long" for k in range(len(STARTS) + 1)))
+            .toPandas().sort_values(["owner", "place"]))
+    near = Near(rows[[f"known{k}" for k in range(len(STARTS) + 1)]].to_numpy(np.int64), np.searchsorted(owners, rows["owner"]),
+                rows["starts"].to_numpy(bool), *(rows[side].to_numpy(np.int64).view(np.uint64) for side in ("before", "after")))
+    return train(names, clean, seen, near, toxic)
 
 
 def score_toxicity(docs: DataFrame, model: Tagger, keep: list[str] | None = None) -> DataFrame:

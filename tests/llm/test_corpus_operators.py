@@ -290,3 +290,18 @@ def test_revisits_take_the_latest_earlier_response(spark):
         3: (1, "resolved", "old"), 4: (2, "changed", None), 5: (None, "missing", None),
         6: (None, "missing", None), 7: (2, "unverified", "new")}
     assert [tuple(x) for x in found[3].headers] == [("Type", "html"), ("etag", "W/1"), ("Date", "d")]
+
+
+def test_toxic_words_late_in_long_texts_are_learned(spark):
+    # Invented insults, each after more than 20,000 characters of clean words.
+    texts = [prose(900 + i, 6000) + (" grobbly " + prose(i, 9) if i % 2 else "") for i in range(80)] + [None, ""]
+    docs = docs_of(spark, texts)
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")
+    model = toxicity.fit(docs, labels)
+    unseen = docs_of(spark, [prose(1, 30) + " grobbly " + prose(2, 30), prose(3, 60)])
+    assert [r.toxicity > 0.5 for r in toxicity.score_toxicity(unseen, model).orderBy("doc_id").collect()] == [True, False]
+    assert not len(toxicity.fit(docs_of(spark, []), labels).hashes)
+    # Learning in tasks gives the same model as learning in memory.
+    used = [r for r in docs.join(labels, "doc_id").where(~toxicity.held_out(F.col("doc_id"))).collect()]
+    local = toxicity.learn([r.text for r in used], np.array([r.toxic for r in used]))
+    assert (local.hashes == model.hashes).all() and np.allclose(local.weights, model.weights)
