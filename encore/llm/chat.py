@@ -25,6 +25,9 @@ ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model":
 _TAILS = "|".join(re.escape(c[1:]) for c in CONTROL_STRINGS)
 
 
+LONGEST_STRING = 20_000_000  # characters of one string that Spark's JSON parser reads
+
+
 class Mapping(NamedTuple):
     """A record layout and the SQL that reads its turns from the variant ``record``.
 
@@ -75,7 +78,9 @@ def canonical_turns(records: DataFrame, json: str = "json",
                     mappings: list[Mapping] | None = None) -> DataFrame:
     """``records`` with ``layout`` (the mapping's name) and ``turns`` (role, text) in place
     of the column ``json``. Text that is no JSON and layouts without a mapping get null in
-    both. Null roles and texts become empty."""
+    both. Null roles and texts become empty. A record that may hold a string too long for Spark's
+    JSON parser and was not read raises an error instead of being lost; give such conversations to
+    ``format_chats`` as turns. A column of ``records`` named layout or turns is replaced."""
     mappings = MAPPINGS if mappings is None else mappings
     names = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
     mark, layout, turns = F.col("_mark"), F.lit(None).cast("string"), F.lit(None)
@@ -86,7 +91,11 @@ def canonical_turns(records: DataFrame, json: str = "json",
     clean = F.transform(turns, lambda t: F.struct(
         F.coalesce(F.try_element_at(names, t["role"]), t["role"], F.lit("")).alias("role"),
         F.coalesce(t["text"], F.lit("")).alias("text")))
-    return (records.withColumn("_record", F.try_parse_json(F.col(json))).drop(json)
+    parsed = F.try_parse_json(F.col(json))
+    too_long = parsed.isNull() & (F.char_length(json) > LONGEST_STRING)
+    record = F.when(too_long, F.raise_error(F.lit("a string of this record is too long for the JSON parser"))
+                    .cast("variant")).otherwise(parsed)
+    return (records.withColumn("_record", record).drop(json)
             .withColumn("_mark", fingerprint(F.col("_record")))
             .withColumn("layout", layout).withColumn("turns", clean).drop("_record", "_mark"))
 

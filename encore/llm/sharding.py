@@ -20,18 +20,23 @@ from pyspark.sql import functions as F
 
 from encore.session import checkpoint
 
-SLOTS = 1 << 16
+LEAST_SLOTS = 1 << 16
+SLOTS_PER_POINT = 32      # few points share a slot
+BROADCAST_SLOTS = 1 << 20  # slots whose table (about 16 MB) is sent to every task; more are joined
+
+
+def ring_slots(points: int) -> int:
+    return max(LEAST_SLOTS, 1 << (SLOTS_PER_POINT * points - 1).bit_length())
 
 
 def ring_points(df: DataFrame, shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
-    """(slot, shard) of every virtual node in clockwise order; of several in a slot the
-    one with the lowest shard counts."""
+    """(slot, shard) of every virtual node in clockwise order. Of several in a slot, rows start at
+    the one with the lowest shard; the others take what continues from there."""
     shard, copy = F.col("id") % shards, F.floor(F.col("id") / shards)
     nodes = (df.sparkSession.range(shards * virtual_nodes)
-             .select(shard.alias("shard"),  # a shard's points do not depend on the number of shards
-                     F.pmod(F.xxhash64(F.lit("node"), shard, copy), F.lit(SLOTS)).alias("slot")))
-    rows = nodes.groupBy("slot").agg(F.min("shard").alias("shard")).collect()
-    return sorted((r.slot, r.shard) for r in rows)
+             .select(shard.alias("shard"), F.pmod(F.xxhash64(F.lit("node"), shard, copy),
+                                                  F.lit(ring_slots(shards * virtual_nodes))).alias("slot")))
+    return sorted((r.slot, r.shard) for r in nodes.collect())
 
 
 def settle(counts: list[int], owners: list[int], bounds: dict[int, int]) -> list[dict]:
@@ -87,18 +92,19 @@ def assign_shards(df: DataFrame, key: str, shards: int, slack: float = 0.0,
     kept = [c for c in df.columns if c not in ("shard", "slot")]
     points = ring_points(df, shards, virtual_nodes)
     owners = [shard for _, shard in points]
-    slots, p = [], 0
-    for slot in range(SLOTS):
-        while p < len(points) and points[p][0] < slot:
-            p += 1
-        slots.append({"s": slot, "p": p % len(points)})
-    homes = _literal_table(df, slots, "s int, p int")
+    slots = ring_slots(len(points))
+    # Each point is the start of the slots after the point before it; the first one also of the last slots.
+    begins = [0, *(slot + 1 for slot, _ in points)]
+    reach = [{"a": a, "b": b, "p": p % len(points)} for p, (a, b) in
+             enumerate(zip(begins, [*(slot for slot, _ in points), slots - 1])) if a <= b]
+    homes = _literal_table(df, reach, "a int, b int, p int").select(F.explode(F.sequence("a", "b")).alias("s"), "p")
+    homes = F.broadcast(homes) if slots <= BROADCAST_SLOTS else homes
     # Rows are numbered per ring point and task, so a key that many rows share is never
     # gathered in one task. The checkpoint fixes the numbering for all later reads.
     placed = checkpoint(
         df.select(F.struct(*kept).alias("row"),
-                  F.pmod(F.xxhash64(F.lit("row"), key), F.lit(SLOTS)).cast("int").alias("s"))
-        .join(F.broadcast(homes), "s")
+                  F.pmod(F.xxhash64(F.lit("row"), key), F.lit(slots)).cast("int").alias("s"))
+        .join(homes, "s")
         .select("row", F.col("p").alias("point"), F.spark_partition_id().alias("task"),
                 F.monotonically_increasing_id().alias("nth")))
     cells = placed.groupBy("point", "task").agg(F.count(F.lit(1)).alias("n"))

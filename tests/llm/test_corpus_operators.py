@@ -305,3 +305,20 @@ def test_toxic_words_late_in_long_texts_are_learned(spark):
     used = [r for r in docs.join(labels, "doc_id").where(~toxicity.held_out(F.col("doc_id"))).collect()]
     local = toxicity.learn([r.text for r in used], np.array([r.toxic for r in used]))
     assert (local.hashes == model.hashes).all() and np.allclose(local.weights, model.weights)
+
+
+def test_every_one_of_many_shards_is_used(spark):
+    for shards, nodes in ((3000, 64), (50, 1)):
+        sizes = [r["count"] for r in sharding.assign_shards(spark.range(9000), "id", shards, virtual_nodes=nodes).groupBy("shard").count().collect()]
+        assert len(sizes) == shards and max(sizes) - min(sizes) <= 1
+
+
+def test_texts_too_long_for_the_json_parser_are_not_lost(spark):
+    long = spark.range(1).selectExpr("0 AS id", "repeat('ab</s>', 3500000) AS text")
+    records = long.selectExpr("id", "to_json(struct(text AS prompt, 'yes' AS response)) AS json")
+    with pytest.raises(Exception, match="too long"):
+        chat.canonical_turns(records).collect()
+    turns = long.selectExpr("id", "array(struct('user' AS role, text), struct('assistant' AS role, text)) AS turns")
+    back = chat.read_back(chat.format_chats(turns)).join(long, "id")
+    assert back.where("turns[0].text = text AND turns[1].text = text AND learned = text").count() == 1
+    assert chat.canonical_turns(records.selectExpr("id", "'no json' AS json")).first().turns is None
