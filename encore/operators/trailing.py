@@ -42,7 +42,8 @@ def add_days(listens: DataFrame, root: str) -> None:
     """
     last = read_summaries(listens.sparkSession, root).agg(F.max("day")).first()[0]
     new = listens if last is None else listens.where(utc_date("submitted_at") > F.lit(last))
-    daily_summaries(new).repartition("day", F.pmod(F.xxhash64(MSID), F.lit(8))).write.mode("append").partitionBy("day").parquet(root)
+    # Sorted ranges give a day few files, and a very busy day several.
+    daily_summaries(new).repartitionByRange("day", MSID).write.mode("append").partitionBy("day").parquet(root)
 
 
 def trailing_listeners(summaries: DataFrame, ranges=(7, 30, 90, 365), until: dt.date | None = None) -> DataFrame:
