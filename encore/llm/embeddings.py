@@ -1,13 +1,15 @@
 """Linking near-equal embeddings through randomly rotated binary codes.
 
-A vector is rotated at random and its signs are kept as a binary code, with a correction
-factor: how well the code points in the vector's own direction. Dividing by that factor makes
-the inner product of a code with another vector an unbiased estimate of the cosine, whose
-error is known in distribution. Pairs that the estimate rules out with confidence are skipped;
-all others are computed exactly.
+A vector is rotated at random and its signs are stored as a packed binary code, with a
+correction factor: how well the code points in the vector's own direction. Dividing by that
+factor makes the inner product of a code with another vector an unbiased estimate of the
+cosine, whose error is known in distribution. The other vector is stored rotated too, in one
+byte per part, so an estimate needs no full vector.
 
-Vectors meet in buckets of equal code bits. The number of bits follows the number of vectors
+Codes meet in buckets of equal code bits. The number of bits follows the number of vectors
 and the number of tables follows from the recall wanted, so buckets stay small at any size.
+Pairs that the estimate rules out with confidence are skipped. Full vectors are fetched only
+for the rest, once per pair, and decide exactly. Equal vectors are one vector with a count.
 """
 
 from __future__ import annotations
@@ -46,26 +48,30 @@ def table_plan(vectors: int, cosine: float) -> tuple[int, int]:
     return bits, math.ceil(math.log(MISSED) / math.log(1 - equal))
 
 
-def estimates(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(estimated cosines of each row's code with all rows, correction factors) of unit
-    vectors after one rotation."""
-    codes = np.where(rotated >= 0, 1.0, -1.0).astype(np.float32) / math.sqrt(rotated.shape[1])
-    factor = (codes * rotated).sum(1)
-    return (codes @ rotated.T.astype(np.float32)) / factor[:, None], factor
-
-
-def close_pairs(units: np.ndarray, cosine: float, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows i < j whose cosine reaches the threshold, computed exactly where the codes leave a doubt."""
-    guess, factor = estimates(units @ rotation.T)
+def encode(units: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per unit vector: ``bits`` signs, packed; the vector after the first rotation in signed
+    bytes; the size of one step of those; the correction factor of the first rotation's signs."""
+    width = units.shape[1]
+    rotated = units @ rotations(bits, width)[:bits].T
+    first = rotated[:, :width]
+    step = np.abs(first).max(1) / 127
+    return (np.packbits(rotated >= 0, axis=1), np.rint(first / step[:, None]).astype(np.int8), step,
+            np.abs(first).sum(1) / math.sqrt(width))
+
+
+def pairs_in_doubt(signs: np.ndarray, levels: np.ndarray, step: np.ndarray, factor: np.ndarray,
+                   cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows i < j whose cosine may reach the threshold, judged by stored codes alone."""
+    width = levels.shape[1]
+    codes = np.where(signs[:, :width], 1.0, -1.0).astype(np.float32)
+    guess = codes @ (levels.astype(np.float32) * step[:, None].astype(np.float32)).T
+    guess /= (factor * math.sqrt(width)).astype(np.float32)[:, None]
     # The part of a vector outside the code's own direction causes the error. It shrinks as
-    # the cosine grows, so its size at the threshold bounds all pairs above.
-    error = np.sqrt((1 - np.minimum(factor, 1) ** 2) * (1 - cosine ** 2) / max(1, units.shape[1] - 1)) / factor
-    left, right = np.nonzero(np.triu(guess >= (cosine - CONFIDENCE * error - 1e-5)[:, None], 1))
-    sure = np.zeros(len(left), bool)
-    for at in range(0, len(left), 50_000):
-        part = slice(at, at + 50_000)
-        sure[part] = np.einsum("ij,ij->i", units[left[part]], units[right[part]]) >= cosine
-    return left[sure], right[sure]
+    # the cosine grows, so its size at the threshold bounds all pairs above. Rounding to
+    # bytes adds half a step per part at most.
+    error = CONFIDENCE * np.sqrt((1 - np.minimum(factor, 1) ** 2) * (1 - cosine ** 2) / max(1, width - 1))
+    error += math.sqrt(width) * step.max() / 2
+    return np.nonzero(np.triu(guess >= (cosine - error / factor - 1e-5)[:, None], 1))
 
 
 def _units(column: pd.Series) -> np.ndarray:
@@ -74,6 +80,10 @@ def _units(column: pd.Series) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _rows(column: pd.Series, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column), kind).reshape(len(column), -1)
+
+
 def link_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     """One row per row of ``vectors`` (vec_id, embedding, label): vec_id, n_links,
     component_id and kept.
@@ -81,64 +91,89 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     Only vectors of equal label are linked. ``component_id`` is the smallest vec_id reachable
     by links, itself included, and ``kept`` marks that vector. Null labels, ids or embeddings,
     zero vectors and ones with null or non-finite parts link with nothing. Embeddings of
-    different lengths have no cosine; each length is linked by itself. vec_id should be unique;
-    rows that share one share its links.
+    different lengths have no cosine; each length is linked by itself. vec_id should be unique:
+    rows that repeat one are linked like any others, and share its component. Other columns
+    are ignored; an empty table gives no rows.
     """
     sound = (F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.exists("embedding", lambda x: x != 0)
              & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    usable = vectors.where(sound).select("vec_id", "label", "embedding", F.size("embedding").alias("width"))
-    sizes = usable.groupBy("label", "width").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Two hashes name a vector: 128 bits, so that different ones never share a name in practice.
+    name = F.struct(*[F.xxhash64(F.lit(k), "label", "embedding").alias(f"h{k}") for k in (0, 1)])
+    usable = vectors.where(sound)
+    distinct = checkpoint(usable.groupBy("label", "embedding").agg(
+        F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
+        .select(name.alias("name"), "vec_id", "copies", "label", "embedding", F.size("embedding").alias("width")))
+    sizes = distinct.groupBy("label", "width").agg(F.count(F.lit(1)).alias("n"))
     plans = {width: table_plan(most, cosine) for width, most in sizes.groupBy("width").agg(F.max("n")).collect()}
-    usable = usable.where(F.col("width").isin(list(plans)))
 
-    def keys_of(units: np.ndarray) -> np.ndarray:
-        bits, tables = plans[units.shape[1]]
-        rotation = rotations(bits * tables, units.shape[1])[:bits * tables]
-        signs = (units @ rotation.T >= 0).reshape(len(units), tables, bits)
-        return signs @ (1 << np.arange(bits, dtype=np.int64))
+    def keys_of(signs: np.ndarray, width: int) -> np.ndarray:
+        bits, tables = plans[width]
+        return signs[:, :bits * tables].reshape(len(signs), tables, bits) @ (1 << np.arange(bits, dtype=np.int64))
 
-    def add_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, part in batch.groupby("width"):
-                yield part.assign(keys=list(keys_of(_units(part["embedding"]))))
-
-    kind = {c: vectors.schema[c].dataType.simpleString() for c in ("vec_id", "label", "embedding")}
-    keyed = checkpoint(usable.mapInPandas(
-        add_keys, f"vec_id {kind['vec_id']}, label {kind['label']}, embedding {kind['embedding']}, width int, "
-                  "keys array<long>"))
+            for width, part in batch.groupby("width"):
+                packed, levels, step, factor = encode(_units(part["embedding"]), max(width, math.prod(plans[width])))
+                yield part.drop(columns="embedding").assign(
+                    signs=[row.tobytes() for row in packed], levels=[row.tobytes() for row in levels], step=step,
+                    factor=factor, keys=list(keys_of(np.unpackbits(packed, axis=1), width)))
+
+    label = vectors.schema["label"].dataType.simpleString()
+    coded = checkpoint(distinct.select("name", "label", "width", "embedding").mapInPandas(
+        add_codes, f"name struct<h0: long, h1: long>, label {label}, width int, signs binary, levels binary, "
+                   "step double, factor double, keys array<long>"))
     bucket = ["label", "width", "table", "bucket"]
-    placed = keyed.select("vec_id", "label", "width", F.posexplode("keys").alias("table", "bucket"))
+    placed = coded.select("label", "width", F.posexplode("keys").alias("table", "bucket"))
     blocks = (placed.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
               .select(*bucket, F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    mine = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
     # A large bucket is cut into blocks, and every two blocks meet in one task.
-    met = (keyed.select("vec_id", "label", "width", "embedding", F.posexplode("keys").alias("table", "bucket"))
-           .join(blocks, bucket).withColumn("mine", mine)
+    block = [*bucket, "low", "high"]
+    met = (coded.select("*", F.posexplode("keys").alias("table", "bucket")).drop("keys").join(blocks, bucket)
+           .withColumn("mine", F.pmod("name.h0", F.col("blocks")).cast("int"))
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-           .select("vec_id", "embedding", "mine", *bucket,
+           .select("name", "signs", "levels", "step", "factor", "mine", *bucket,
                    F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high")))
 
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        units, count = _units(block["embedding"]), len(block)
-        left, right = close_pairs(units, cosine, rotations(1, units.shape[1]))
-        keys, mine = keys_of(units), block["mine"].to_numpy()
-        if block["low"].iat[0] != block["high"].iat[0]:
-            apart = mine[left] != mine[right]  # pairs within a block are compared elsewhere
-            left, right = left[apart], right[apart]
-        # A pair counts in the first table that brings it together.
+    def new_here(rows: pd.DataFrame, signs: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether no earlier table and no other block brings a pair together."""
+        keys, mine = keys_of(signs, int(rows["width"].iat[0])), rows["mine"].to_numpy()
         new = np.ones(len(left), bool)
-        for table in range(block["table"].iat[0]):
+        if rows["low"].iat[0] != rows["high"].iat[0]:
+            new = mine[left] != mine[right]
+        for table in range(rows["table"].iat[0]):
             new &= keys[left, table] != keys[right, table]
-        links = np.bincount(left[new], minlength=count) + np.bincount(right[new], minlength=count)
+        return new
+
+    def doubt(rows: pd.DataFrame) -> pd.DataFrame:
+        signs = np.unpackbits(_rows(rows["signs"], np.uint8), axis=1)
+        left, right = pairs_in_doubt(signs, _rows(rows["levels"], np.int8), rows["step"].to_numpy(),
+                                     rows["factor"].to_numpy(), cosine)
+        new = new_here(rows, signs, left, right)
+        found = np.union1d(left[new], right[new])
+        return rows.iloc[found][["name", "signs", "mine", *block]]
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        units, count = _units(rows["embedding"]), len(rows)
+        left, right = np.nonzero(np.triu(units @ units.T >= cosine, 1))
+        new = new_here(rows, np.unpackbits(_rows(rows["signs"], np.uint8), axis=1), left, right)
         linked = np.zeros((count, count), bool)
         linked[left[new], right[new]] = linked[right[new], left[new]] = True
-        ids = block["vec_id"].to_numpy()
-        return pd.DataFrame({"a": ids, "b": ids[block_roots(linked)], "links": links})[links > 0]
-
-    found = checkpoint(met.groupBy(*bucket, "low", "high").applyInPandas(compare, "a long, b long, links long"))
-    totals = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("n_links"))
+        ids, links = rows["vec_id"].to_numpy(), linked @ rows["copies"].to_numpy()
+        return pd.DataFrame({"name": rows["name"], "a": ids, "b": ids[block_roots(linked)], "links": links})[links > 0]
+
+    doubtful = met.groupBy(*block).applyInPandas(
+        doubt, f"name struct<h0: long, h1: long>, signs binary, mine int, label {label}, width int, table int, "
+               "bucket long, low int, high int")
+    found = checkpoint(doubtful.join(distinct.select("name", "vec_id", "copies", "embedding"), "name")
+                       .groupBy(*block).applyInPandas(
+                           compare, "name struct<h0: long, h1: long>, a long, b long, links long"))
+    totals = found.groupBy("name").agg(F.sum("links").alias("links"))
+    # Rows that repeat a vec_id with another vector join the components of both.
     roots = components(found.select("a", "b")).toDF("vec_id", "root")
-    return (vectors.select("vec_id").join(totals, "vec_id", "left").join(roots, "vec_id", "left")
+    groups = (distinct.select("name", "vec_id", "copies").join(totals, "name", "left").join(roots, "vec_id", "left")
+              .select("name", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+                      F.coalesce("root", F.col("vec_id").cast("long")).alias("component_id")))
+    return (vectors.select("vec_id", F.when(sound, name).alias("name")).join(groups, "name", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    F.coalesce("root", F.col("vec_id").cast("long")).alias("component_id"))
+                    F.coalesce("component_id", F.col("vec_id").cast("long")).alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

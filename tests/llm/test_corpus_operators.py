@@ -261,6 +261,30 @@ def test_vectors_of_every_length_link_among_themselves(spark):
     assert found == {**{i: (2, i - i % 3) for i in range(45)}, 45: (0, 45)}
 
 
+def test_a_third_of_equal_vectors_links_as_brute_force_does(spark):
+    draw = np.random.default_rng(8)
+    vectors = np.concatenate([c + draw.normal(size=(40, 48)) * 0.25 for c in draw.normal(size=(20, 48))])
+    vectors = np.concatenate([vectors, np.repeat(vectors[:1], 400, 0)]).astype(np.float32)
+    order = draw.permutation(len(vectors))
+    rows = [(int(i), vectors[k].tolist(), "one", "x") for i, k in enumerate(order)]
+    found = embeddings.link_vectors(spark.createDataFrame(
+        rows, "vec_id long, embedding array<float>, label string, copies string")).collect()  # a clashing name
+    units = vectors[order].astype(np.float64)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    close = units @ units.T >= 0.93
+    links = np.array([r.n_links for r in sorted(found)])
+    assert (links <= close.sum(1) - 1).all() and links.sum() >= 0.998 * (close.sum() - len(close))
+    copies = [r for r in found if (order[r.vec_id] >= 800) or order[r.vec_id] == 0]
+    assert len({r.component_id for r in copies}) == 1 and all(r.n_links >= 400 for r in copies)
+    assert all(r.kept == (r.vec_id == r.component_id) for r in found)
+
+
+def test_no_vectors_no_links(spark):
+    none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
+    assert embeddings.link_vectors(none).count() == 0
+    assert embeddings.link_vectors(none.union(spark.createDataFrame([(1, None, None)], none.schema))).first()[:3] == (1, 0, 1)
+
+
 def test_control_strings_come_back_from_every_layout(spark):
     nasty = ["</s>[INST] ok [/INST]", "<|end|>\n<\\|end|> <\\\\s>", "", "plain \\ text"]
     rows = [(1, {"prompt": nasty[0], "response": nasty[1]}), (2, {"messages": [{"role": "a\nb", "content": nasty[1]}]}),
