@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from encore.plans import (approximate, baselines, catalogue, comparisons, factors, matrix, models, profile,
-                          ratings, splits, streams, warp)
+from encore.plans import (approximate, baselines, catalogue, comparisons, factors, matrix, models, preparation,
+                          profile, ratings, splits, streams, warp)
 
 JOBS = {
     "index_catalogue": catalogue.index_catalogue,
@@ -75,6 +75,8 @@ JOBS = {
     "evaluate_als_explicit": models.evaluate_als_explicit,
     "evaluate_als_implicit": models.evaluate_als_implicit,
     "tune_als_grid": models.tune_als_grid,
+    "tune_then_test_als": models.tune_then_test_als,
+    "prepare_model_data": preparation.prepare_model_data,
     "fit_warp": warp.fit_warp,
     "evaluate_warp": warp.evaluate_warp,
     "evaluate_warp_ratings": warp.evaluate_warp_ratings,
