@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,8 +81,9 @@ def _units(column: pd.Series) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _rows(column: pd.Series, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column), kind).reshape(len(column), -1)
+def _bytes(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """A binary column of equally long values as one row of ``kind`` per value."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
 
 
 def link_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
@@ -134,34 +136,38 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
            .select("name", "signs", "levels", "step", "factor", "mine", *bucket,
                    F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high")))
 
-    def new_here(rows: pd.DataFrame, signs: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def new_here(place: dict, mine: np.ndarray, signs: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether no earlier table and no other block brings a pair together."""
-        keys, mine = keys_of(signs, int(rows["width"].iat[0])), rows["mine"].to_numpy()
         new = np.ones(len(left), bool)
-        if rows["low"].iat[0] != rows["high"].iat[0]:
+        if place["low"] != place["high"]:
             new = mine[left] != mine[right]
-        for table in range(rows["table"].iat[0]):
-            new &= keys[left, table] != keys[right, table]
+        if len(left) and place["table"]:
+            keys = keys_of(signs, place["width"])
+            for table in range(place["table"]):
+                new &= keys[left, table] != keys[right, table]
         return new
 
-    def doubt(rows: pd.DataFrame) -> pd.DataFrame:
-        signs = np.unpackbits(_rows(rows["signs"], np.uint8), axis=1)
-        left, right = pairs_in_doubt(signs, _rows(rows["levels"], np.int8), rows["step"].to_numpy(),
+    def doubt(rows: pa.Table) -> pa.Table:
+        place = rows.select(block).slice(0, 1).to_pylist()[0]
+        signs = np.unpackbits(_bytes(rows["signs"], np.uint8), axis=1)
+        left, right = pairs_in_doubt(signs, _bytes(rows["levels"], np.int8), rows["step"].to_numpy(),
                                      rows["factor"].to_numpy(), cosine)
-        new = new_here(rows, signs, left, right)
+        new = new_here(place, rows["mine"].to_numpy(), signs, left, right)
         found = np.union1d(left[new], right[new])
-        return rows.iloc[found][["name", "signs", "mine", *block]]
+        kept = rows.select(["name", "signs", "mine", *block])
+        return kept.take(found) if len(found) else kept.slice(0, 0)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         units, count = _units(rows["embedding"]), len(rows)
         left, right = np.nonzero(np.triu(units @ units.T >= cosine, 1))
-        new = new_here(rows, np.unpackbits(_rows(rows["signs"], np.uint8), axis=1), left, right)
+        signs = np.unpackbits(np.frombuffer(b"".join(rows["signs"]), np.uint8).reshape(count, -1), axis=1)
+        new = new_here(rows[block].iloc[0].to_dict(), rows["mine"].to_numpy(), signs, left, right)
         linked = np.zeros((count, count), bool)
         linked[left[new], right[new]] = linked[right[new], left[new]] = True
         ids, links = rows["vec_id"].to_numpy(), linked @ rows["copies"].to_numpy()
         return pd.DataFrame({"name": rows["name"], "a": ids, "b": ids[block_roots(linked)], "links": links})[links > 0]
 
-    doubtful = met.groupBy(*block).applyInPandas(
+    doubtful = met.groupBy(*block).applyInArrow(
         doubt, f"name struct<h0: long, h1: long>, signs binary, mine int, label {label}, width int, table int, "
                "bucket long, low int, high int")
     found = checkpoint(doubtful.join(distinct.select("name", "vec_id", "copies", "embedding"), "name")
