@@ -151,7 +151,9 @@ def drop_shared_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     kept = [c for c in docs.columns if c != "removed_lines"]
     removed = shared_lines(docs, min_words).withColumnRenamed("key", "_key")
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i)), "\n")
+    # Numbers are subtracted as sets. The outer array binds the split text, so that it is split once.
+    rest = F.transform(F.array(F.split("text", "\n")), lambda every: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(every) - 1), "removed"), lambda i: every[i]), "\n"))[0]
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(rest)
     rows = docs.select(*kept, _key().alias("_key")).join(removed, "_key", "left")
     return rows.select(*[text.alias(c) if c == "text" else F.col(c) for c in kept],

@@ -14,7 +14,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.session import checkpoint
+
 TEMPERATURE = 0.5  # target share of a source: its present share to this power, scaled to 1
+SENT_BYTES = 16 << 20  # rates up to this size are sent to every executor; larger ones are joined by shuffle
 
 
 def poisson_inverse(u: np.ndarray, mean: float) -> np.ndarray:
@@ -70,12 +73,13 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, size:
     with equal doc_id draw the same count. Null ids, texts and sources are values like any
     other; an empty table gives no rows.
     """
-    rates = repetition_rates(docs, weights, size)
+    rates = checkpoint(repetition_rates(docs, weights, size))
+    sent = rates.agg(F.sum(F.coalesce(F.octet_length("of_source"), F.lit(0)) + 16)).first()[0] or 0
     kept = [c for c in docs.columns if c != "copy"]
     uniform = ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id"), 11) + F.lit(0.5))
                / F.lit(float(1 << 53)))
     copies = (docs.select(F.struct(*kept).alias("row"))
-              .join(F.broadcast(rates) if weights else rates,
+              .join(F.broadcast(rates) if sent <= SENT_BYTES else rates,
                     F.col("row.source").eqNullSafe(F.col("of_source")))
               .withColumn("count", F.pandas_udf(draw_counts, "long")(uniform, F.col("mean")))
               .where("count > 0")

@@ -111,6 +111,21 @@ def test_poisson_counts_and_shares(spark):
     assert mixing.mix_sources(docs_of(spark, [])).count() == 0
 
 
+def test_rates_too_large_to_send_give_the_same_rows(spark, monkeypatch):
+    docs = docs_of(spark, ["t"] * 300).withColumn("source", F.when(F.col("doc_id") > 9, "source"))
+    sent = sorted(map(str, mixing.mix_sources(docs).collect()))
+    monkeypatch.setattr(mixing, "SENT_BYTES", 0)
+    assert sorted(map(str, mixing.mix_sources(docs).collect())) == sent and len(sent) > 200
+
+
+def test_very_many_shared_lines_are_removed(spark):
+    shared = [f"line {i} of a long list" for i in range(150_000)]
+    texts = ["\n".join(shared), "\n".join(["first", "", *shared, "last", ""])]
+    rows = {r.doc_id: r for r in lines.drop_shared_lines(docs_of(spark, texts)).collect()}
+    assert rows[0].text == texts[0] and rows[1].text == "first\n\nlast\n"
+    assert rows[1].removed_lines == 150_000
+
+
 def test_quality_figures_match_plain_counts(spark):
     texts = [*ODD_TEXTS, "a b c d e a b c d e f", "x # y\nx # y\n\n\nz", "a a a a a a a"]
     rows = {r.doc_id: r for r in perplexity.judge_documents(docs_of(spark, texts)).collect()}
