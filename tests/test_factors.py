@@ -2,7 +2,7 @@ import numpy as np
 
 import pytest
 
-from encore.operators.factors import candidates, score_pairs, top_k_by_dot
+from encore.operators.factors import candidates, first_of_equal, score_pairs, top_k_by_dot
 
 
 def _brute(users, items, k):
@@ -61,6 +61,19 @@ def test_short_items_are_skipped_without_changing_the_best():
     assert len(candidates(users[:1], items[order], lengths[order], 10)[0]) == 20_000  # all tie at 0
 
 
+def test_equal_items_are_scored_only_as_often_as_lists_can_show_them(spark):
+    zero = [0.0, -0.0]
+    items = [(i, zero) for i in range(500)] + [(i, [1.0, 2.0]) for i in range(500, 510)] + [(510, [-1.0, 0.0])]
+    idf = spark.createDataFrame(items, "number long, features array<float>")
+    assert sorted(r.number for r in first_of_equal(idf, 3).collect()) == [0, 1, 2, 500, 501, 502, 510]
+    users = [(1, [1.0, 1.0]), (2, [0.0, 0.0]), (3, [-2.0, 0.0])]
+    got = {}
+    for r in top_k_by_dot(spark.createDataFrame(users, "user_id long, features array<float>"), idf, 12, item_col="number").collect():
+        got.setdefault(r.user_id, []).append((r.rank, r.number))
+    assert {u: [i for _, i in sorted(v)] for u, v in got.items()} == {
+        1: [*range(500, 510), 0, 1], 2: [*range(12)], 3: [510, *range(11)]}
+
+
 def test_score_pairs_nulls_and_lengths(spark):
     pairs = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (1, "zz")], "user_id long, track_id string")
     users = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0])], "user_id long, features array<float>")
