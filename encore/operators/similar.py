@@ -14,14 +14,18 @@ hold the wanted share of those neighbours.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from encore.operators.factors import best_first, pack
+from encore.operators.ranking import dense_key_ids
 from encore.session import checkpoint
 
 CELL_ROWS = 256          # rows per cell to aim for
@@ -29,6 +33,7 @@ MAX_CELLS = 8192         # centres that travel to every task
 SAMPLE_PER_CELL = 8      # rows that the centres are fitted to
 MEASURED = 400           # vectors whose true neighbours decide how many cells are searched
 SHARE_FOUND = 0.985      # of the true neighbours of those
+BLOCK_ROWS = 262144      # rows whose neighbours one task finds
 _CHUNK = 1 << 22         # products held at a time
 
 
@@ -46,9 +51,24 @@ class Index(NamedTuple):
         enough = (np.cumsum(self.rows[order], axis=1) < at_least).sum(axis=1) + 1
         return [cells[:max(self.searched, n)] for cells, n in zip(order, enough)]
 
+    def asked(self, vectors: np.ndarray, at_least: int) -> Callable[[int], np.ndarray]:
+        """For a cell, which of the unit vectors search it."""
+        cells, searching = [], []
+        for start in range(0, len(vectors), size := max(1, _CHUNK // len(self.centres))):
+            own = self.cells_of(vectors[start:start + size], at_least)
+            cells.append(np.concatenate(own).astype(np.int16))
+            searching.append(np.repeat(np.arange(start, start + len(own), dtype=np.int32), [len(c) for c in own]))
+        cells, searching = np.concatenate(cells), np.concatenate(searching)
+        searching = searching[np.argsort(cells, kind="stable")]
+        ends = np.cumsum(np.bincount(cells, minlength=len(self.centres)))
+        return lambda cell: searching[ends[cell - 1] if cell else 0:ends[cell]]
+
 
 def _units(features: pd.Series) -> np.ndarray:
-    vectors = np.array(features.tolist(), np.float64)
+    return _unit_rows(np.array(features.tolist(), np.float64))
+
+
+def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     # Scaling by the largest component first keeps squares of extreme values in range.
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
@@ -90,12 +110,12 @@ def best_of(queries: np.ndarray, rows: np.ndarray, names: np.ndarray, k: int) ->
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
-def _with_cells(vectors: DataFrame, centres: np.ndarray, kind: str) -> DataFrame:
+def _with_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 yield batch.assign(cell=np.argmax(_units(batch["features"]) @ centres.T, axis=1))
-    return vectors.mapInPandas(assign, f"name {kind}, features array<double>, cell int")
+    return vectors.select("name", "features").mapInPandas(assign, "name long, features array<double>, cell int")
 
 
 def _cells_needed(rows: DataFrame, queries: np.ndarray, names: np.ndarray, centres: np.ndarray, k: int) -> int:
@@ -117,15 +137,16 @@ def _cells_needed(rows: DataFrame, queries: np.ndarray, names: np.ndarray, centr
     return int(np.sort(rank)[math.ceil(SHARE_FOUND * len(rank)) - 1]) + 1
 
 
-def build_index(vectors: DataFrame, kind: str, k: int) -> tuple[DataFrame, Index]:
-    """(``vectors`` with their cells, the index) for rows (name, features) of one length."""
+def build_index(vectors: DataFrame, k: int) -> tuple[DataFrame, Index]:
+    """(``vectors`` with their cells, the index) for rows (name, features, mix) of one length;
+    ``mix`` is a hash that orders them at random."""
     n = vectors.count()
     cells = min(MAX_CELLS, -(-n // CELL_ROWS))
     # Rows in the order of their hashes: a sample that any run draws again.
-    sample = (vectors.orderBy(F.xxhash64("name"), "name").limit(max(cells * SAMPLE_PER_CELL, MEASURED)).toPandas())
+    sample = (vectors.orderBy("mix", "name").limit(max(cells * SAMPLE_PER_CELL, MEASURED)).toPandas())
     units = _units(sample["features"])
     centres = fit_centres(units, cells)
-    rows = checkpoint(_with_cells(vectors, centres, kind))
+    rows = checkpoint(_with_cells(vectors, centres))
     count = np.zeros(cells, np.int64)
     for row in rows.groupBy("cell").count().collect():
         count[row["cell"]] = row["count"]
@@ -133,27 +154,65 @@ def build_index(vectors: DataFrame, kind: str, k: int) -> tuple[DataFrame, Index
     return rows, Index(centres, count, needed)
 
 
-def _neighbours(rows: DataFrame, index: Index, kind: str, k: int) -> DataFrame:
-    """(name, other, similarity): the nearest distinct vectors of each, itself among them."""
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _search(index: Index, k: int, value: np.dtype):
+    """The nearest rows of a block's queries from packs of queries, then packs of all cells."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, queries, names, asked, found, least = None, [], None, None, [], None
+
+        def lists() -> Iterator[pa.RecordBatch]:
+            if found:
+                query, other, similarity = best_first(found, k + 1)
+                for at in range(0, len(query), 100_000):
+                    part = slice(at, at + 100_000)
+                    yield pa.record_batch({"name": names[query[part]], "other": other[part], "similarity": similarity[part]})
+
         for batch in batches:
-            if len(batch):
-                cells = index.cells_of(_units(batch["features"]), k + 1)
-                repeat = np.repeat(np.arange(len(batch)), [len(c) for c in cells])
-                yield batch[["name", "features"]].iloc[repeat].assign(cell=np.concatenate(cells))
+            for row in range(batch.num_rows):
+                block, cell, size, raw, is_query = (batch.column(name)[row].as_py() for name in ("block", "cell", "size", "vectors", "is_query"))
+                numbers = batch.column("ids")[row].values.to_numpy()
+                vectors = _unit_rows(np.frombuffer(raw, value).reshape(-1, size).astype(np.float64))
+                if block != current:
+                    yield from lists()
+                    current, queries, names, asked, found = block, [], None, None, []
+                if is_query:
+                    queries.append((numbers, vectors))
+                    continue
+                if not queries:
+                    continue
+                if names is None:
+                    names, known = (np.concatenate(column) for column in zip(*queries))
+                    asked, least, pending = index.asked(known, k + 1), np.full(len(names), -np.inf), 0
+                own = asked(cell)
+                if not len(own):
+                    continue
+                q, r, cosine = best_of(known[own], vectors, numbers, k + 1)
+                near = cosine >= least[own[q]]
+                found.append((own[q[near]], numbers[r[near]], cosine[near]))
+                pending += near.sum()
+                if pending > (k + 1) * len(names):
+                    found, pending = [best_first(found, k + 1)], 0
+                    count = np.bincount(found[0][0], minlength=len(names))
+                    full = count == k + 1
+                    least[full] = found[0][2][np.cumsum(count)[full] - 1]
+        yield from lists()
+    return run
 
-    def compare(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or members.empty:
-            return pd.DataFrame({"name": [], "other": [], "similarity": []})
-        names = members["name"].to_numpy()
-        q, r, cosine = best_of(_units(queries["features"]), _units(members["features"]), names, k + 1)
-        return pd.DataFrame({"name": queries["name"].to_numpy()[q], "other": names[r], "similarity": cosine})
 
-    asked = rows.mapInPandas(send, f"name {kind}, features array<double>, cell int")
-    found = (asked.groupBy("cell").cogroup(rows.groupBy("cell"))
-             .applyInPandas(compare, f"name {kind}, other {kind}, similarity double"))
-    best = Window.partitionBy("name").orderBy(F.desc("similarity"), "other")
-    return found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1).drop("place")
+def _neighbours(rows: DataFrame, index: Index, k: int, value: np.dtype) -> DataFrame:
+    """(name, other, similarity): the nearest distinct vectors of each, itself among them.
+
+    A task has the queries of some cells. Packs of all cells pass by, and the task compares each
+    with the queries that search it, so neither queries nor lists are copied for every cell.
+    """
+    n = int(index.rows.sum())
+    blocks = max(-(-n // BLOCK_ROWS), min(rows.sparkSession.sparkContext.defaultParallelism, -(-n // CELL_ROWS)))
+    packs = (rows.repartition("cell").sortWithinPartitions("cell").select("cell", "name", "features")
+             .mapInArrow(pack(pa.int64(), value, 16384), "block int, size int, longest double, ids array<bigint>, vectors binary")
+             .drop("longest").withColumnRenamed("block", "cell"))
+    own = packs.select("*", F.pmod(F.xxhash64("cell"), F.lit(blocks)).cast("int").alias("block"), F.lit(True).alias("is_query"))
+    every = packs.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(False).alias("is_query"))
+    return (own.unionByName(every).repartitionById(blocks, "block").sortWithinPartitions("block", F.desc("is_query"), "cell")
+            .mapInArrow(_search(index, k, value), "name long, other long, similarity double"))
 
 
 def most_similar(vectors: DataFrame, k: int = 10, name: str = "track_id", features: str = "features") -> DataFrame:
@@ -169,12 +228,16 @@ def most_similar(vectors: DataFrame, k: int = 10, name: str = "track_id", featur
     valid = vectors.select(F.col(name).alias("name"), F.col(features).cast("array<double>").alias("features")).where(
         F.col("name").isNotNull() & F.forall("features", sound) & F.exists("features", lambda x: x != 0))
     # One row per distinct vector, named after its first owner.
-    distinct = checkpoint(valid.groupBy("features").agg(F.min("name").alias("name")).select("name", "features"))
+    distinct = checkpoint(valid.groupBy("features").agg(F.min("name").alias("first")))
+    # Numbers in the order of the names take their place: they are short and compare the same way.
+    distinct = checkpoint(distinct.join(dense_key_ids(distinct, "first", "name"), "first")
+                          .select(F.col("name").cast("long"), "features", F.xxhash64("first").alias("mix")))
     lengths = [row[0] for row in distinct.select(F.size("features")).distinct().collect()]
-    near = None
+    single = vectors.schema[features].dataType.elementType == T.FloatType()
+    near, value = None, np.dtype("f4" if single else "f8")
     for length in lengths:
-        rows, index = build_index(distinct.where(F.size("features") == length), kind, k)
-        part = _neighbours(rows, index, kind, k)
+        rows, index = build_index(distinct.where(F.size("features") == length), k)
+        part = _neighbours(rows, index, k, value)
         near = part if near is None else near.unionByName(part)
     if near is None:
         return vectors.sparkSession.createDataFrame([], f"{name} {kind}, rank int, similar_{name} {kind}, similarity double")

@@ -51,3 +51,8 @@ def test_cells_with_few_rows_are_not_searched_alone():
     index = similar.Index(np.eye(3), np.array([1, 2, 50]), 1)
     vectors = np.array([[0.9, 0.4, 0.1], [0.0, 0.1, 0.9]])
     assert [c.tolist() for c in index.cells_of(vectors, 4)] == [[0, 1, 2], [2]]
+
+
+def test_a_cell_is_compared_with_the_vectors_that_search_it():
+    asked = similar.Index(np.eye(3), np.array([1, 2, 50]), 1).asked(np.array([[0.9, 0.4, 0.1], [0.0, 0.1, 0.9]]), 4)
+    assert [asked(cell).tolist() for cell in range(3)] == [[0], [0], [0, 1]]
