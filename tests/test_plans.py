@@ -75,4 +75,5 @@ def test_sweeps_prune_top_k_inside_tasks(spark, small_dir):
 def test_factor_scoring_merges_local_top_k(spark, small_dir):
     from encore.plans import factors
     text = _formatted(factors.recommend_from_factors(spark, small_dir))
-    assert "FlatMapCoGroupsInPandas" in text and "WindowGroupLimit" in text
+    # A task streams all items past its users, and equal items are pruned before they are copied.
+    assert "MapInArrow" in text and "WindowGroupLimit" in text and "FlatMapCoGroupsInPandas" not in text
