@@ -11,8 +11,9 @@ some among the first ones (the prefix), and one more for each place the prefix i
   by one place guarantees two in common.
 
 All documents of an index entry meet its first one, and those that meet the same document form
-a candidate group. Each group is verified exactly, in blocks, with matrix products that count
-common n-grams; only links that hold a component together leave a block.
+a candidate group. The first prefixes rule out most members of a group. The others are verified
+exactly, from their texts, in blocks, with matrix products that count common n-grams; only links
+that hold a component together leave a block.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,8 @@ FREQUENT = 50        # documents from which on an n-gram is frequent
 LONGEST_PAIRED = 600  # n-grams of a set; longer ones would form too many pairs
 BLOCK = 1000         # documents compared with each other in one task
 WIDTH = 1024         # n-grams multiplied at a time
+SENT_KEYS = 1_000_000  # keys of rows that are sent to all tasks instead of moving the texts
+_PLACE = ["root", "band", "low", "high", "key", "set"]
 
 
 def ngram_sets(chunk: T.Chunk, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,9 +144,9 @@ def _meetings(sets: DataFrame, limit: Threshold) -> DataFrame:
     return entries.join(leaders, "entry").select(F.col("set").alias("a"), "b").where("a != b").distinct()
 
 
-def similar_pairs(hashes: np.ndarray, owner: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
-    """Which of the sets of ``size`` n-grams, given as (hash, set) entries, are similar: a
-    symmetric matrix of flags. Besides it, two matrices of 32-bit numbers are held."""
+def common_counts(hashes: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
+    """How many hashes each two of ``count`` sets, given as (hash, set) entries, have in common:
+    a symmetric matrix. Besides it, one more of its size is held."""
     order = np.argsort(hashes, kind="stable")
     hashes, owner = hashes[order], owner[order]
     first = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
@@ -152,13 +154,20 @@ def similar_pairs(hashes: np.ndarray, owner: np.ndarray, size: np.ndarray, perce
     shared = np.bincount(column)[column] > 1 if len(column) else column > 0
     owner, column = owner[shared], column[shared]
     column = np.cumsum(np.append(True, np.diff(column) > 0)[:len(column)]) - 1
-    common = np.zeros((len(size), len(size)), np.float32)
+    common = np.zeros((count, count), np.float32)
     product = np.empty_like(common)
     for low in range(0, int(column[-1]) + 1 if len(column) else 0, WIDTH):
         a, b = np.searchsorted(column, [low, low + WIDTH])
-        part = np.zeros((len(size), min(WIDTH, int(column[b - 1]) - low + 1)), np.float32)
+        part = np.zeros((count, min(WIDTH, int(column[b - 1]) - low + 1)), np.float32)
         part[owner[a:b], column[a:b] - low] = 1
         common += np.matmul(part, part.T, out=product)
+    return common
+
+
+def similar_pairs(hashes: np.ndarray, owner: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the sets of ``size`` n-grams, given as (hash, set) entries, are similar: a
+    symmetric matrix of flags."""
+    common = common_counts(hashes, owner, len(size))
     similar = np.empty(common.shape, bool)
     for row, counts in enumerate(common):
         counts = counts.astype(np.int64)
@@ -166,11 +175,46 @@ def similar_pairs(hashes: np.ndarray, owner: np.ndarray, size: np.ndarray, perce
     return similar
 
 
+def may_be_similar(marks: np.ndarray, owner: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may have a similar one among the others, judged by their first n-grams.
+
+    ``marks`` are the leading bits of each set's lowest hashes, ascending by ``owner``. Of two
+    sets, the one whose marks end first shows all n-grams up to there that the other lacks. If
+    those are too many, the sets can't be similar, whatever the rest holds.
+    """
+    new = np.append(True, (marks[1:] != marks[:-1]) | (owner[1:] != owner[:-1]))[:len(marks)]
+    marks, owner = marks[new], owner[new]
+    count = np.bincount(owner, minlength=len(size))
+    last = marks[np.cumsum(count) - 1].astype(np.int64)
+    common = common_counts(marks, owner, len(size))
+    found = np.zeros(len(size), bool)
+    for row, counts in enumerate(common):
+        # Hashes with the same leading bits may lie on either side of the end.
+        lacking = count[row] - counts.astype(np.int64) - (last == last[row])
+        most = np.minimum(size[row] - np.maximum(lacking, 0), size)
+        possible = (last >= last[row]) & ((100 + percent) * most >= percent * (size[row] + size))
+        possible[row] = False
+        found |= possible
+        found[row] |= possible.any()
+    return found
+
+
+def _select(percent: int):
+    """The rows of one block whose sets may have a similar one in it."""
+    def select(block: pa.Table) -> pa.Table:
+        marks = block["marks"].combine_chunks()
+        owner = np.repeat(np.arange(len(marks)), marks.value_lengths().to_numpy())
+        found = may_be_similar(marks.flatten().to_numpy().view(np.uint32), owner, block["size"].to_numpy(), percent)
+        return block.select(_PLACE).filter(pa.array(found))
+
+    return select
+
+
 def _verify(n: int, percent: int):
     """Links between similar sets of one block: each to the first set of its component."""
-    def links(block: pd.DataFrame) -> pd.DataFrame:
+    def links(block: pa.Table) -> pa.Table:
         hashes, owner, base = [], [], 0
-        for chunk in T.chunks(pa.array(block["text"], pa.string())):
+        for chunk in T.chunks(block["text"]):
             found, first = ngram_sets(chunk, n)
             hashes.append(found)
             owner.append(np.repeat(np.arange(len(first) - 1) + base, np.diff(first)))
@@ -179,12 +223,12 @@ def _verify(n: int, percent: int):
         root = block_roots(similar_pairs(hashes, owner, np.bincount(owner, minlength=base), percent))
         name = block["set"].to_numpy()
         joined = root != np.arange(base)
-        return pd.DataFrame({"a": name[joined], "b": name[root[joined]]})
+        return pa.table({"a": name[joined], "b": name[root[joined]]})
 
     return links
 
 
-def similar_sets(docs: DataFrame, sets: DataFrame, n: int, limit: Threshold) -> DataFrame:
+def similar_sets(docs: DataFrame, outlines: DataFrame, sets: DataFrame, n: int, limit: Threshold) -> DataFrame:
     """(node, root) of all sets that have a similar one."""
     # Sets that share an entry all meet its smallest set, so they meet in the group of that set.
     meetings = checkpoint(_meetings(sets, limit))
@@ -207,11 +251,18 @@ def similar_sets(docs: DataFrame, sets: DataFrame, n: int, limit: Threshold) ->
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("root", "band", "key", F.col("node").alias("set"), F.least("mine", "other").alias("low"),
                 F.greatest("mine", "other").alias("high")))
+    # Most sets of a group only share a few n-grams. Their first ones show it, so few texts move.
     # Repeated rows share a key; one of them is enough.
-    texts = (docs.select(_key(), "text").join(placed.select("key").distinct(), "key", "left_semi")
-             .dropDuplicates(["key"]))
-    found = (placed.join(texts, "key").groupBy("root", "band", "low", "high")
-             .applyInPandas(_verify(n, limit.percent), "a long, b long"))
+    marks = outlines.where("set is not null").select(
+        "key", "size", F.transform("prefix", lambda x: F.shiftright(x, 32).cast("int")).alias("marks")).dropDuplicates(["key"])
+    chosen = checkpoint(placed.join(marks, "key").groupBy("root", "band", "low", "high").applyInArrow(
+        _select(limit.percent), "root long, band int, low int, high int, key long, set long"))
+    keys = chosen.select("key").distinct()
+    if chosen.count() <= SENT_KEYS:
+        keys = F.broadcast(keys)
+    texts = docs.select(_key(), "text").join(keys, "key", "left_semi").dropDuplicates(["key"])
+    found = (chosen.join(texts, "key").groupBy("root", "band", "low", "high")
+             .applyInArrow(_verify(n, limit.percent), "a long, b long"))
     return components(found)
 
 
@@ -223,7 +274,7 @@ def _rooted(docs: DataFrame, n: int, percent: int) -> DataFrame:
     sets = outlines.where("set is not null").groupBy("set").agg(
         F.first("size").alias("size"), F.first("excess").alias("excess"), F.first("prefix").alias("prefix"),
         F.min(F.struct("doc_id", "key")).alias("first"))
-    roots = similar_sets(docs, sets, n, limit)
+    roots = similar_sets(docs, outlines, sets, n, limit)
     return (outlines.select("key", "doc_id", "set", "size").join(roots, F.col("set") == F.col("node"), "left")
             .select("key", "doc_id", "size", F.coalesce("root", "set").alias("root")))
 

@@ -234,6 +234,23 @@ def test_similar_documents_match_all_pairs(spark, n, percent):
     assert rows == {i: (len(sets[i]), root[i]) for i in range(len(sets))}
 
 
+def test_first_ngrams_rule_out_sets_but_never_similar_ones():
+    rng, limit = np.random.default_rng(3), jaccard.Threshold(90)
+    shared = rng.integers(0, 1 << 64, 400, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([shared[:keep], rng.integers(0, 1 << 64, 400 - keep, dtype=np.uint64)]))
+            for keep in (400, 390, 383, 375, 20, 10, 5, 0)]
+    sets += [sets[0][:380], shared[:3], np.sort(shared[:4])]
+    size = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), size)
+    similar = jaccard.similar_pairs(np.concatenate(sets), owner, size, 90)
+    first = [np.sort(s)[:limit.first_prefix(len(s))] for s in sets]
+    marks = (np.concatenate(first) >> np.uint64(32)).astype(np.uint32)
+    found = jaccard.may_be_similar(marks, np.repeat(np.arange(len(sets)), [len(f) for f in first]), size, 90)
+    np.fill_diagonal(similar, False)
+    assert found[similar.any(axis=1)].all() and similar.any()
+    assert not found[4:8].any()
+
+
 def test_one_row_of_each_similar_group_stays(spark):
     a, b, c, d = (prose(s, 80) for s in (21, 22, 23, 24))
     rows = [(1, a), (1, a), (1, a + " more"), (2, a), (None, a), (None, b), (None, b), (None, b + " more"),
