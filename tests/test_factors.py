@@ -1,8 +1,9 @@
-import numpy as np
+import inspect
 
+import numpy as np
 import pytest
 
-from encore.operators.factors import candidates, first_of_equal, score_pairs, top_k_by_dot
+from encore.operators.factors import candidates, first_of_equal, pair_scores, score_pairs, top_k_by_dot, user_blocks
 
 
 def _brute(users, items, k):
@@ -80,3 +81,22 @@ def test_score_pairs_nulls_and_lengths(spark):
     items = spark.createDataFrame([("a", [3.0, 4.0]), ("b", None)], "track_id string, features array<float>")
     got = {(r.user_id, r.track_id): r.score for r in score_pairs(pairs, users, items).collect()}
     assert got == {(1, "a"): 11.0, (1, "b"): None, (2, "a"): None, (1, "zz"): None}
+
+
+def test_pair_scores_add_components_from_left_to_right():
+    rng = np.random.default_rng(5)
+    for size in (1, 16, 100):
+        users, items = (rng.normal(size=(50, size)).astype(np.float32) for _ in range(2))
+        user, item = rng.integers(0, 50, (2, 3000))
+        expected = np.zeros(3000)
+        for j in range(size):
+            expected += users[user, j].astype(np.float64) * items[item, j]
+        assert (pair_scores(users, user, items, item) == expected).all()
+
+
+def test_users_of_a_task_are_bounded():
+    blocks = user_blocks(3_000_000, 12, *(inspect.signature(top_k_by_dot).parameters[name].default
+                                          for name in ("user_block_rows", "min_user_block")))
+    assert 3_000_000 / blocks <= 131072  # four such tasks keep lists of 100 in about 2 GB
+    assert user_blocks(0, 12, 1000, 10) == 1
+    assert user_blocks(50, 12, 1000, 10) == 5
