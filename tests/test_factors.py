@@ -3,7 +3,8 @@ import inspect
 import numpy as np
 import pytest
 
-from encore.operators.factors import candidates, first_of_equal, pair_scores, score_pairs, top_k_by_dot, user_blocks
+from encore.operators.factors import (_Lists, candidates, first_of_equal, fit_cells, nearest_cells, pair_scores, score_pairs,
+                                      top_k_by_dot, user_blocks)
 
 
 def _brute(users, items, k):
@@ -92,6 +93,28 @@ def test_pair_scores_add_components_from_left_to_right():
         for j in range(size):
             expected += users[user, j].astype(np.float64) * items[item, j]
         assert (pair_scores(users, user, items, item) == expected).all()
+        single = [pair_scores(users, user[at:at + 1], items, item[at:at + 1])[0] for at in range(200)]
+        assert (single == expected[:200]).all()
+
+
+def test_packs_of_near_items_are_skipped_without_changing_the_lists():
+    draw = np.random.default_rng(4)
+    middles = draw.normal(size=(30, 8)) * 3
+    users = (middles[draw.integers(0, 30, 300)] + draw.normal(size=(300, 8))).astype(np.float32)
+    items = (middles[draw.integers(0, 30, 20_000)] + draw.normal(size=(20_000, 8)) / 2).astype(np.float32)
+    cell = nearest_cells(items, fit_cells(items[:2000], 100))
+    cell[:1000] = -1  # every user meets these first
+    lists, compared = _Lists(users, 10), 0
+    for number in np.unique(cell):
+        own = np.flatnonzero(cell == number)
+        lengths = np.linalg.norm(items[own].astype(float), axis=1)
+        own, lengths = own[np.argsort(-lengths)], np.sort(lengths)[::-1]
+        compared += len(lists.reached(items[own])) * len(own)
+        lists.offer(own, items[own], lengths)
+    _, _, found, _ = lists.rows()
+    scores = users.astype(float) @ items.T.astype(float)
+    assert (found.reshape(300, 10) == np.argsort(-scores, axis=1)[:, :10]).all()
+    assert compared < 0.4 * scores.size
 
 
 def test_users_of_a_task_are_bounded():
