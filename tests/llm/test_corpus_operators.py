@@ -152,10 +152,44 @@ def test_bands_reject_the_stated_share_of_odd_texts(spark):
 
 
 def test_language_model_sums_to_one_and_prefers_its_own_text(spark):
-    model = perplexity.fit(docs_of(spark, [prose(i, 300) for i in range(20)]))
-    context = model.contexts[-1][3]
-    every = (context << np.uint32(6)) | np.arange(64, dtype=np.uint32)
-    assert np.exp2(model.log2_probability(every)).sum() == pytest.approx(1, abs=1e-6)
+    docs = docs_of(spark, [prose(i, 300) for i in range(20)]).withColumn("lang", F.lit("en"))
+    model = perplexity.fit(docs)
+    pairs = collections.Counter()
+    for row in docs.collect():
+        for chunk, found, keys in perplexity._texts(pa.record_batch({"lang": ["en"], "text": [row.text]})):
+            numbers = perplexity.word_numbers(model.known, keys).tolist()
+            pairs.update(zip(numbers, numbers[1:]))
+    assert len(model.known) == len(VOCABULARY) + 1 and model.pairs == 20 * 299
+    every = np.arange(len(model.known))
+    for context in (1, 7, 400):
+        n = np.array([pairs[context, word] for word in every])
+        p = model.probability(np.full(len(every), context), every, n)
+        assert p.sum() == pytest.approx(1, abs=1e-6)
+        assert p[n > 0].min() > p[n == 0].max()
+
+
+def test_words_in_an_unusual_order_are_rejected(spark):
+    # Invented sentences; shuffling keeps every word and every character.
+    draw = random.Random(4)
+    sentences = [prose(i, 12) for i in range(40)]
+    texts = [" ".join(draw.sample(sentences, 10)) for _ in range(400)]
+    for i in range(0, 400, 20):
+        texts[i] = " ".join(draw.sample(texts[i].split(), 120))
+    docs = docs_of(spark, texts).withColumn("lang", F.lit("en"))
+    rows = perplexity.judge_documents(docs).collect()
+    usual = max(r.perplexity for r in rows if r.doc_id % 20)
+    assert all(r.perplexity > 10 * usual and not r.kept for r in rows if r.doc_id % 20 == 0)
+
+
+def test_rare_words_share_the_unknown_word_of_their_language(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "_WORDS", perplexity._WORD_SHARES)
+    monkeypatch.setattr(perplexity, "_BLOCK_WORDS", 500)
+    monkeypatch.setattr(perplexity, "_SHARE_PAIRS", 100)
+    texts = [*ODD_TEXTS, *[prose(i, 200) for i in range(30)]]
+    rows = perplexity.judge_documents(docs_of(spark, texts)).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
+    assert all((r.perplexity is None) == (r.n_words < 2) for r in rows)
+    assert perplexity.judge_documents(docs_of(spark, [])).count() == 0
 
 
 def test_toxic_words_are_found_in_unseen_documents():
