@@ -57,6 +57,15 @@ def _gather(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys * np.uint64(pow(_ODD, -1, 1 << 64))) & np.uint64((1 << bits) - 1)
 
 
+def _hash_first(keys: np.ndarray) -> np.ndarray:
+    """Word keys with the language last, so that sorted ones are spread evenly."""
+    return ((keys << np.uint64(16)) | (keys >> np.uint64(_HASH_BITS))) & np.uint64((1 << _KEY_BITS) - 1)
+
+
+def _language_first(keys: np.ndarray) -> np.ndarray:
+    return ((keys & np.uint64(0xFFFF)) << np.uint64(_HASH_BITS)) | (keys >> np.uint64(16))
+
+
 def _shrink(values: np.ndarray) -> bytes:
     """Compressed numbers; the bytes of equal weight lie together."""
     planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
@@ -112,6 +121,12 @@ def _both(pairs: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return (pairs >> np.uint64(bits)).astype(np.int64), (pairs & np.uint64((1 << bits) - 1)).astype(np.int64)
 
 
+def _runs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(start, length) of the runs of equal pairs."""
+    first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+    return first, np.diff(np.append(first, len(pairs)))
+
+
 def _steps(pairs: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Rising texts of each pair as distances from the one before."""
     same = pairs[1:] == pairs[:-1]
@@ -122,8 +137,8 @@ def _steps(pairs: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
 def _from_steps(pairs: np.ndarray, steps: np.ndarray) -> np.ndarray:
     total = np.cumsum(steps, dtype=np.int64)
-    first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
-    return total - np.repeat(total[first] - steps[first], np.diff(np.append(first, len(pairs))))
+    first, length = _runs(pairs)
+    return total - np.repeat(total[first] - steps[first], length)
 
 
 def _counted(docs: DataFrame, keys_of, bits: int, shares: int) -> DataFrame:
@@ -156,11 +171,10 @@ def _by_share(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator
     return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("share"))
 
 
-def _totals(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(keys, counts over all blocks) of each share."""
     for _, rows in _by_share(batches):
-        keys, n = _add_up([(np.cumsum(_restore(row["keys"], np.uint64)), _restore(row["n"], np.int64)) for row in rows])
-        yield _gather(keys, bits), n
+        yield _add_up([(np.cumsum(_restore(row["keys"], np.uint64)), _restore(row["n"], np.int64)) for row in rows])
 
 
 def frequent_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -170,14 +184,15 @@ def frequent_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     ones. The key of a language's unknown word comes with the number of its different words.
     """
     def most(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, n in _totals(batches, _KEY_BITS):
+        for keys, n in _totals(batches):
+            keys = _language_first(keys)
             top = np.lexsort((keys, -n))[:_WORDS // _WORD_SHARES]
             language, different = np.unique(keys >> np.uint64(_HASH_BITS), return_counts=True)
             yield pa.record_batch({
                 "word": np.concatenate([keys[top], language << np.uint64(_HASH_BITS)]).astype(np.int64),
                 "n": np.concatenate([n[top], different])})
 
-    counted = _counted(docs, lambda found, keys: _scatter(keys, _KEY_BITS), _KEY_BITS, _WORD_SHARES)
+    counted = _counted(docs, lambda found, keys: _hash_first(keys), _KEY_BITS, _WORD_SHARES)
     table = counted.mapInArrow(most, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
     keys, n = (table.column(name).to_numpy() for name in ("word", "n"))
     order = np.argsort(keys)
@@ -201,8 +216,8 @@ def pair_figures(docs: DataFrame, known: np.ndarray) -> np.ndarray:
 
     def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros((7, size), np.int64)
-        for pairs, n in _totals(batches, 2 * bits):
-            first, second = _both(pairs, bits)
+        for pairs, n in _totals(batches):
+            first, second = _both(_gather(pairs, 2 * bits), bits)
             for k in range(5):
                 table[k] += np.bincount(first[n == k + 1 if k < 4 else n > 4], minlength=size)
             table[5] += np.bincount(first, n, size).astype(np.int64)
@@ -314,12 +329,17 @@ _FIGURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 
 def _blocks(shared, shares: int, columns: pa.Schema):
-    """Rows (share, block, pairs, texts, n) with the pairs of a block of documents, and one row
+    """Rows (share, block, pairs, times, texts, n) with the pairs of a block of documents, and one row
     per block with the documents' own ``columns``."""
-    schema = pa.schema({"share": pa.int32(), "block": pa.int64(), "pairs": pa.binary(), "texts": pa.binary(),
-                        "n": pa.binary(), "documents": pa.binary()})
+    schema = pa.schema({"share": pa.int32(), "block": pa.int64(), "pairs": pa.binary(), "times": pa.binary(),
+                        "texts": pa.binary(), "n": pa.binary(), "documents": pa.binary()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sent(pairs: np.ndarray, texts: np.ndarray, n: np.ndarray) -> dict[str, bytes]:
+            first, times = _runs(pairs)
+            return {"pairs": _shrink(np.diff(pairs[first], prepend=np.uint64(0))), "times": _shrink(times),
+                    "texts": _shrink(_steps(pairs, texts)), "n": _shrink(n)}
+
         def packed() -> pa.RecordBatch:
             pairs, texts = (np.concatenate(column) for column in zip(*parts))
             order = np.lexsort((texts, pairs))
@@ -333,8 +353,7 @@ def _blocks(shared, shares: int, columns: pa.Schema):
             block = (TaskContext.get().partitionId() << 32) + number
             return pa.RecordBatch.from_pylist(
                 [{"share": number % shares, "block": block, "documents": sink.getvalue().to_pybytes()},
-                 *[{"share": share, "block": block, "pairs": _shrink(np.diff(pairs[at], prepend=np.uint64(0))),
-                    "texts": _shrink(_steps(pairs[at], texts[at])), "n": _shrink(n[at])}
+                 *[{"share": share, "block": block, **sent(pairs[at], texts[at], n[at])}
                    for share, at in _shares(pairs, 2 * _number_bits(shared.value.known), shares)]],
                 schema)
 
@@ -370,7 +389,7 @@ def _block_sums(shared):
                     yield pa.record_batch({"block": pa.array([row["block"]], pa.int64()), "sums": pa.array([None], pa.binary()),
                                            "documents": pa.array([row["documents"]], pa.binary())})
                 else:
-                    pairs = np.cumsum(_restore(row["pairs"], np.uint64))
+                    pairs = np.repeat(np.cumsum(_restore(row["pairs"], np.uint64)), _restore(row["times"], np.int64))
                     texts = _from_steps(pairs, _restore(row["texts"], np.uint32))
                     parts.append((row["block"], pairs, texts, _restore(row["n"], np.int64)))
             if not parts:
@@ -414,7 +433,7 @@ def measure(docs: DataFrame, model: KneserNey) -> DataFrame:
                          *[(name, pa.int64()) for name in (*_FIGURES, "n")]])
     return (docs.select("doc_id", "lang", "text")
             .mapInArrow(_blocks(shared, shares, columns),
-                        "share int, block long, pairs binary, texts binary, n binary, documents binary")
+                        "share int, block long, pairs binary, times binary, texts binary, n binary, documents binary")
             .repartitionById(tasks, "share").sortWithinPartitions("share")
             .mapInArrow(_block_sums(shared), "block long, sums binary, documents binary")
             .repartition(tasks, "block").sortWithinPartitions("block", F.col("documents").isNull())
